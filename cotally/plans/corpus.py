@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotally.functions.text import cooccurrence_terms
+from cotally.operators import quality as Q
+from cotally.operators import ranking as R
 from cotally.operators import terms as T
 from cotally.sources.lines import distinct_lines
 from cotally.sources.tables import read_table
@@ -149,8 +151,8 @@ cells AS (
   FROM bag a JOIN bag b ON a.line_id = b.line_id
   GROUP BY a.term, b.term)
 SELECT term,
-       map_from_entries(list(struct_pack(key := neighbour, value := n) ORDER BY neighbour)
-                        FILTER (WHERE n > 0)) AS stripe
+       coalesce(map_from_entries(list(struct_pack(key := neighbour, value := n) ORDER BY neighbour)
+                                 FILTER (WHERE n > 0)), MAP {{}}) AS stripe
 FROM cells GROUP BY term
 """
 
@@ -200,3 +202,99 @@ SELECT p.term_a, p.term_b, p.lines::BIGINT AS lines,
        ln(p.lines::DOUBLE * total.n / (da.df::DOUBLE * db.df)) AS pmi
 FROM pairs p JOIN df da ON da.term = p.term_a JOIN df db ON db.term = p.term_b, total
 """
+
+
+def ingest_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The clean line table: one row per ``line_id`` with all its columns.
+
+    :func:`cotally.sources.lines.ingest_text_lines` writes and merges this
+    table incrementally; this job computes it over the whole delivery table.
+    """
+    return corpus_lines(spark, root).select(
+        "line_id", "file_path", "line_no", "line", "arrived_at"
+    )
+
+
+INGEST_TEXT_LINES_SQL = """
+SELECT DISTINCT line_id, file_path, line_no, line, arrived_at FROM text_lines
+"""
+
+
+def top_terms(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent terms (words dialect): ``rank, term, n``."""
+    counts = T.word_count(corpus_lines(spark, root), "words", min_count=1)
+    return R.top_k(counts, [F.col("n").desc(), F.col("term").asc()], k).select(
+        "rank", "term", "n"
+    )
+
+
+TOP_TERMS_SQL = f"""
+WITH {_LINES_SQL}, {_WORDS_SQL},
+c AS (SELECT term, count(*)::BIGINT AS n FROM words GROUP BY term)
+SELECT (row_number() OVER (ORDER BY n DESC, term))::INTEGER AS rank, term, n
+FROM c ORDER BY n DESC, term LIMIT 100
+"""
+
+
+def top_neighbours_per_term(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per term, its ``k`` strongest neighbours by pair count: ``term, rank, neighbour, n``."""
+    both = T.symmetric_pair_counts(_bags(spark, root))
+    ranked = R.top_k_per_group(
+        both, ["term"], [F.col("n").desc(), F.col("neighbour").asc()], k
+    )
+    return ranked.select("term", "rank", "neighbour", "n")
+
+
+TOP_NEIGHBOURS_PER_TERM_SQL = f"""
+WITH {_LINES_SQL}, {_COOC_SQL},
+p AS (
+  SELECT a.term, b.term AS neighbour, sum(a.c * b.c)::BIGINT AS n
+  FROM bag a JOIN bag b ON a.line_id = b.line_id AND a.term <> b.term
+  GROUP BY a.term, b.term),
+r AS (SELECT term, (row_number() OVER (PARTITION BY term ORDER BY n DESC, neighbour))::INTEGER AS rank,
+             neighbour, n FROM p)
+SELECT term, rank, neighbour, n FROM r WHERE rank <= 10
+"""
+
+
+def corpus_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per corpus file: line, blank-line and term counts, longest line and pair weight."""
+    return Q.corpus_file_stats(corpus_lines(spark, root))
+
+
+CORPUS_FILE_STATS_SQL = f"""
+WITH {_LINES_SQL}, {_COOC_SQL},
+pl AS (
+  SELECT l.line_id, l.file_path, coalesce(sum(b.c), 0) AS L, coalesce(sum(b.c * b.c), 0) AS Q
+  FROM lines l LEFT JOIN bag b ON b.line_id = l.line_id
+  GROUP BY l.line_id, l.file_path)
+SELECT file_path, count(*)::BIGINT AS lines, count(*) FILTER (WHERE L = 0)::BIGINT AS blank_lines,
+       sum(L)::BIGINT AS terms, max(L)::BIGINT AS max_terms,
+       sum((L * L - Q) // 2)::BIGINT AS pair_weight
+FROM pl GROUP BY file_path
+"""
+
+
+def redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line ids delivered more than once, and whether the copies disagree."""
+    return Q.redelivered_lines(read_table(spark, root, "text_lines"))
+
+
+REDELIVERED_LINES_SQL = """
+SELECT line_id, count(*)::BIGINT AS copies,
+       count(DISTINCT (file_path, line_no, line, arrived_at)) > 1 AS conflicting
+FROM text_lines GROUP BY line_id HAVING count(*) > 1
+"""
+
+
+def duplicate_line_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Line texts held by several distinct lines, with the files holding them."""
+    return Q.duplicate_line_texts(corpus_lines(spark, root))
+
+
+DUPLICATE_LINE_TEXTS_SQL = f"""
+WITH {_LINES_SQL}
+SELECT line, count(*)::BIGINT AS lines, count(DISTINCT file_path)::BIGINT AS files
+FROM lines WHERE regexp_matches(line, '[^\\x01-\\x20]')
+GROUP BY line HAVING count(*) >= 2
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cotally.operators import exif as X
 from cotally.operators import features as FT
+from cotally.operators import quality as Q
+from cotally.operators import ranking as R
 from cotally.operators import tags as TG
 from cotally.sources.images import (
     invalid_tag_file_names as _invalid_names,
@@ -384,3 +386,71 @@ SELECT a.name || ':' || a.value || ' ' || tg.tag AS key, count(*)::BIGINT AS n
 FROM attrs a JOIN tg ON a.path = tg.path
 GROUP BY key HAVING count(*) >= 3
 """
+
+
+# --- rankings and audits -----------------------------------------------------------
+
+
+def top_tags_per_ngram(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Per trigram, the ``k`` tags it meets most often: ``ngram, rank, tag, n``."""
+    counts = FT.feature_tag_counts(image_vectors(spark, root))
+    ranked = R.top_k_per_group(counts, ["ngram"], [F.col("n").desc(), F.col("tag").asc()], k)
+    return ranked.select("ngram", "rank", "tag", "n")
+
+
+TOP_TAGS_PER_NGRAM_SQL = (
+    FEATURE_TAG_COUNTS_SQL.replace(
+        "SELECT ng.ngram, tg.tag, count(*)::BIGINT AS n",
+        ", cnt AS (SELECT ng.ngram, tg.tag, count(*)::BIGINT AS n",
+    ).replace("GROUP BY ng.ngram, tg.tag", "GROUP BY ng.ngram, tg.tag)")
+    + """
+SELECT ngram, rank, tag, n FROM (
+  SELECT ngram, (row_number() OVER (PARTITION BY ngram ORDER BY n DESC, tag))::INTEGER AS rank, tag, n
+  FROM cnt) WHERE rank <= 5
+"""
+)
+
+
+def descriptor_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per descriptor file: usable, blank, short, long and unparsable line counts."""
+    return Q.descriptor_quality(_descriptors(spark, root))
+
+
+DESCRIPTOR_QUALITY_SQL = f"""
+WITH {_DESC_SQL},
+s AS (
+  SELECT d.file, d.line_no,
+         CASE WHEN dc.status IS NULL THEN 'ok'
+              WHEN dc.status <> 'ok' THEN dc.status
+              WHEN len(dc.toks) < (CASE dc.kind WHEN 'ht' THEN 12 WHEN 'eh' THEN 8 END) THEN 'short'
+              WHEN len(dc.toks) > (CASE dc.kind WHEN 'ht' THEN 12 WHEN 'eh' THEN 8 END) THEN 'long'
+              ELSE 'ok' END AS s
+  FROM descriptor_lines d LEFT JOIN dc ON dc.file = d.file AND dc.line_no = d.line_no)
+SELECT file, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE s = 'ok')::BIGINT AS ok,
+       count(*) FILTER (WHERE s = 'blank')::BIGINT AS blank,
+       count(*) FILTER (WHERE s = 'short')::BIGINT AS short,
+       count(*) FILTER (WHERE s = 'long')::BIGINT AS long,
+       count(*) FILTER (WHERE s = 'unparsable')::BIGINT AS unparsable,
+       max(line_no)::INTEGER AS max_line_no
+FROM s GROUP BY file
+"""
+
+
+def orphan_items(spark: SparkSession, root: str) -> DataFrame:
+    """Images without a usable descriptor line and dumps without a tag file."""
+    tag_files = _tag_files(spark, root)
+    return Q.orphan_items(
+        parse_tag_files(tag_files, "trimmed"), _descriptors(spark, root), _dumps(spark, root), tag_files
+    )
+
+
+ORPHAN_ITEMS_SQL = f"""
+WITH {_TAGKEY_SQL}, {_DESC_SQL}
+SELECT tk.path, 'no_vector' AS kind, coalesce(dc.status, 'missing') AS reason
+FROM tk LEFT JOIN dc ON dc.kind = 'ht' AND dc.shard = tk.d AND dc.line_no = tk.n
+WHERE tk.n > 0 AND (dc.status IS NULL OR dc.status <> 'ok')
+UNION ALL
+SELECT e.path, 'no_tags' AS kind, 'missing' AS reason
+FROM exif_dumps e WHERE replace(e.path, 'exif', 'tags') NOT IN (SELECT path FROM tag_files)
+"""
