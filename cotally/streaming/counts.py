@@ -38,6 +38,7 @@ from cotally.operators import features as FT
 from cotally.operators import terms as T
 from cotally.session import scratch_path
 from cotally.sources.images import parse_tag_files, read_descriptor_vectors
+from cotally.sources.lines import table_exists
 from cotally.sources.tables import read_table
 
 # How long a repeated delivery may trail its first copy, in event time.
@@ -46,8 +47,9 @@ DEDUP_DELAY = "14 days"
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over table ``name`` of folder ``root`` (``<name>*.parquet`` files)."""
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(root).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
@@ -78,7 +80,14 @@ def run_delta_stream(stream: DataFrame, counts: Callable[[DataFrame], DataFrame]
 
 
 def read_counts(spark: SparkSession, table: str, keys: list[str], min_count: int = 1) -> DataFrame:
-    """The current totals of a delta table: ``*keys, n`` with ``n >= min_count``."""
+    """The current totals of a delta table: ``*keys, n`` with ``n >= min_count``.
+
+    Before any batch has produced a row the table holds no files; the totals
+    are then empty (keys typed as strings).
+    """
+    if not table_exists(spark, table):
+        schema = ", ".join([f"{k} string" for k in keys] + ["n long"])
+        return spark.createDataFrame([], schema)
     deltas = spark.read.parquet(table)
     totals = deltas.groupBy(*keys).agg(F.sum("n").alias("n"))
     return T.min_support(totals, min_count) if min_count > 1 else totals
