@@ -18,7 +18,7 @@ def array_bag(values: Column | str) -> Column:
     of one file; long per-line term lists are bagged by an aggregate instead.
     """
     v = _col(values)
-    distinct = F.array_sort(F.array_distinct(v))
+    distinct = F.sort_array(F.array_distinct(v))
     return F.transform(
         distinct,
         lambda t: F.struct(

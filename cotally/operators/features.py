@@ -122,5 +122,5 @@ def image_trigram_sets(joined: DataFrame, width: int = DEFAULT_WIDTH, decimals:
     """``path, ngrams``: the set of distinct trigrams of each image, sorted."""
     grams = _trigrams_and_tags(joined, width, decimals)
     return grams.select(
-        "path", F.array_sort(F.array_distinct("ngrams")).alias("ngrams")
+        "path", F.sort_array(F.array_distinct("ngrams")).alias("ngrams")
     ).where(F.size("ngrams") > 0)

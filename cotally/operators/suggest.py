@@ -115,7 +115,7 @@ def term_vectors(pair_counts: DataFrame, dims: int = 64) -> DataFrame:
     spread = ppmi.select("t", F.posexplode(signs).alias("d", "x"))
     summed = spread.groupBy("t", "d").agg(F.sum("x").alias("x"))
     vecs = summed.groupBy("t").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("d", "x"))), lambda e: e["x"]).alias("v")
+        F.transform(F.sort_array(F.collect_list(F.struct("d", "x"))), lambda e: e["x"]).alias("v")
     )
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
     return vecs.select(

@@ -82,25 +82,63 @@ def word_count_per_file(lines: DataFrame, dialect: str = "words") -> DataFrame:
 def bag_lists(bags: DataFrame) -> DataFrame:
     """``line_id, bag``: each line's distinct terms with counts, sorted by term."""
     return bags.groupBy("line_id").agg(
-        F.array_sort(F.collect_list(F.struct("term", "c"))).alias("bag")
+        F.sort_array(F.collect_list(F.struct("term", "c"))).alias("bag")
     )
 
 
-def term_pairs(bags: DataFrame) -> DataFrame:
+# Entries of a line's sorted bag per block when its pairs are spread out.
+PAIR_BLOCK = 64
+
+
+def _spread_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def term_pairs(bags: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """``line_id, term_a, term_b, c_a, c_b``: every two different terms of a line.
 
     ``term_a < term_b`` in byte order.  There is no distance limit; a line with
     D distinct terms gives D * (D - 1) / 2 rows.
+
+    A few very long lines can hold most of a corpus's pairs, so the expansion
+    is not left to the task that holds the line.  Each line's sorted bag is
+    cut into blocks of ``block`` entries and every pair of blocks ``i <= j``
+    becomes one row; those rows are hash-distributed on ``(line_id, i, j)``
+    and only then expanded.  The shuffle carries about D * D / block entries
+    per line instead of D * D / 2 pairs, and one line's pairs are generated
+    by many tasks.
     """
     lists = bag_lists(bags)
-    # posexplode_outer keeps the size filter Catalyst would infer for
-    # posexplode from being pushed below the aggregate with the whole bag
-    # expression inlined; the inner explode drops the null row again.
-    first = lists.select(
-        "line_id", "bag", F.posexplode_outer("bag").alias("pos", "a")
+    n_blocks = F.ceil(F.size("bag") / F.lit(block)).cast("int")
+    blocks = F.transform(
+        F.sequence(F.lit(0), n_blocks - 1),
+        lambda k: F.slice("bag", k * block + 1, block),
+    )
+    with_blocks = lists.select("line_id", blocks.alias("blocks"))
+    first = with_blocks.select(
+        "line_id", "blocks", F.posexplode("blocks").alias("i", "block_i")
+    )
+    # Blocks j >= i; the diagonal block is not repeated as a second array.
+    later = F.slice("blocks", F.col("i") + 2, F.size("blocks"))
+    diagonal = first.select(
+        "line_id", "i", F.col("i").alias("j"), "block_i",
+        F.lit(None).cast(first.schema["block_i"].dataType).alias("block_j"),
     )
-    rest = F.slice("bag", F.col("pos") + 2, F.size("bag"))
-    pairs = first.select("line_id", "a", F.explode(rest).alias("b"))
+    off = first.select(
+        "line_id", "i", "block_i", F.posexplode(later).alias("offset", "block_j")
+    ).select(
+        "line_id", "i", (F.col("i") + F.col("offset") + 1).alias("j"), "block_i", "block_j"
+    )
+    spread = diagonal.unionByName(off).repartition(
+        _spread_partitions(lists), "line_id", "i", "j"
+    )
+    left = spread.select(
+        "line_id", "block_i", "block_j", F.posexplode("block_i").alias("p", "a")
+    )
+    partners = F.when(
+        F.col("block_j").isNull(), F.slice("block_i", F.col("p") + 2, F.size("block_i"))
+    ).otherwise(F.col("block_j"))
+    pairs = left.select("line_id", "a", F.explode(partners).alias("b"))
     return pairs.select(
         "line_id",
         F.col("a.term").alias("term_a"),
@@ -122,19 +160,27 @@ def term_neighbours(bags: DataFrame) -> DataFrame:
 
     ``neighbour`` may equal ``term``.  ``occurrences = c(term)``; ``weight`` is
     ``c(neighbour)``, or ``c(term) - 1`` on the diagonal.  Rows of weight 0
-    are kept, so every term of every line has at least its own row.
+    are kept, so every term of every line has at least its own row.  The
+    off-diagonal rows are the pairs of :func:`term_pairs` read both ways, so
+    long lines are spread the same way.
     """
-    lists = bag_lists(bags)
-    first = lists.select("line_id", "bag", F.posexplode_outer("bag").alias("pos", "a"))
-    rows = first.select("line_id", "a", F.explode("bag").alias("b"))
-    same = F.col("a.term") == F.col("b.term")
-    return rows.select(
-        "line_id",
-        F.col("a.term").alias("term"),
-        F.col("b.term").alias("neighbour"),
-        F.col("a.c").alias("occurrences"),
-        F.when(same, F.col("a.c") - 1).otherwise(F.col("b.c")).alias("weight"),
+    pairs = term_pairs(bags)
+    both = F.array(
+        F.struct(
+            F.col("term_a").alias("term"), F.col("term_b").alias("neighbour"),
+            F.col("c_a").alias("occurrences"), F.col("c_b").alias("weight"),
+        ),
+        F.struct(
+            F.col("term_b").alias("term"), F.col("term_a").alias("neighbour"),
+            F.col("c_b").alias("occurrences"), F.col("c_a").alias("weight"),
+        ),
+    )
+    off = pairs.select("line_id", F.inline(both))
+    diag = bags.select(
+        "line_id", "term", F.col("term").alias("neighbour"),
+        F.col("c").alias("occurrences"), (F.col("c") - 1).alias("weight"),
     )
+    return off.unionByName(diag)
 
 
 def pair_statistics(bags: DataFrame) -> DataFrame:
@@ -214,7 +260,7 @@ def cooccurrence_stripes(bags: DataFrame, weighted: bool = False) -> DataFrame:
     cells = _off_diagonal_cells(bags, weighted).unionByName(vocab)
     entry = F.when(F.col("n") > 0, F.struct("neighbour", "n"))
     return cells.groupBy("term").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("stripe")
+        F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("stripe")
     )
 
 

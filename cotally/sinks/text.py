@@ -101,7 +101,7 @@ def pack_directories(tag_files: DataFrame) -> DataFrame:
     return files.groupBy("dir").agg(
         F.array_join(
             F.transform(
-                F.array_sort(F.collect_list(F.struct("path", "packed"))), lambda s: s["packed"]
+                F.sort_array(F.collect_list(F.struct("path", "packed"))), lambda s: s["packed"]
             ),
             "",
         ).alias("packed")
