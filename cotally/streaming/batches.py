@@ -53,13 +53,22 @@ def merged_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(_ledger(table))
 
 
+def _committed(spark: SparkSession, table: str) -> dict[str, int]:
+    """Merged batch id to its version.  The ledger holds one row per merged
+    batch (one per day of data), so it is small enough to read whole."""
+    return {r["batch_id"]: r["version"] for r in merged_batches(spark, table).collect()}
+
+
+def _version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/v={version}"
+
+
 def read_stored_counts(spark: SparkSession, table: str) -> DataFrame:
     """The newest committed version of the stored counts: ``term, n``."""
-    ledger = merged_batches(spark, table)
-    latest = ledger.agg(F.max("version")).first()[0]
-    if latest is None:
+    versions = _committed(spark, table).values()
+    if not versions:
         return spark.createDataFrame([], "term string, n long")
-    return spark.read.parquet(f"{table.rstrip('/')}/v={latest}")
+    return spark.read.parquet(_version_path(table, max(versions)))
 
 
 def merge_word_counts(spark: SparkSession, lines: DataFrame, batch_id: str, table: str) -> bool:
@@ -68,38 +77,61 @@ def merge_word_counts(spark: SparkSession, lines: DataFrame, batch_id: str, tabl
     Returns False (and changes nothing) when the batch was merged before.
     ``lines`` must hold distinct lines (one row per ``line_id``).
     """
-    ledger = merged_batches(spark, table)
-    if ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    return merge_counts(spark, T.word_count(lines, "words", min_count=1), batch_id, table)
+
+
+def merge_counts(
+    spark: SparkSession,
+    counts: DataFrame,
+    batch_id: str,
+    table: str,
+    committed: dict[str, int] | None = None,
+) -> bool:
+    """Upsert a batch's ``term, n`` counts into ``table`` once per ``batch_id``.
+
+    The new version is the old totals plus the batch's counts, summed by term
+    (terms new to the table are inserted).  It becomes visible only when its
+    ledger entry is written, so a merge that dies half way is simply redone.
+    ``committed`` is the ledger as already read by a caller that merges many
+    batches in a row; it is updated in place.
+    """
+    if committed is None:
+        committed = _committed(spark, table)
+    if batch_id in committed:
         return False
-    latest = ledger.agg(F.max("version")).first()[0]
-    version = 1 if latest is None else latest + 1
-    batch = T.word_count(lines, "words", min_count=1)
-    old = read_stored_counts(spark, table)
-    merged = old.unionByName(batch).groupBy("term").agg(F.sum("n").alias("n"))
-    merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={version}")
+    latest = max(committed.values(), default=0)
+    version = latest + 1
+    batch = counts.select("term", "n")
+    if latest:
+        old = spark.read.parquet(_version_path(table, latest))
+        merged = old.unionByName(batch).groupBy("term").agg(F.sum("n").alias("n"))
+    else:
+        merged = batch
+    merged.write.mode("overwrite").parquet(_version_path(table, version))
     entry = spark.createDataFrame([(batch_id, version)], "batch_id string, version int")
     entry.write.mode("append").parquet(_ledger(table))
+    committed[batch_id] = version
     return True
 
 
 def incremental_word_count_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the corpus day by day (UTC arrival day) into a stored counts table.
 
-    Distinct lines are staged once, partitioned by day, so each merge reads
-    only its own day.  Returns the stored table after all days: ``term, n``
-    over distinct lines.  The day list is small (one value per day), so it is
-    read on the driver.
+    Each day's word counts are computed in one pass over the distinct lines
+    and staged as one partition per day, so each merge reads only its own,
+    already counted, day.  Returns the stored table after all days:
+    ``term, n`` over distinct lines.  The day list is small (one value per
+    day), so it is read on the driver.
     """
     base = scratch_path(spark, "word-count-merge")
-    staged = f"{base}/lines"
-    corpus.corpus_lines(spark, root).select(
-        "line_id", "line", utc_day("arrived_at").alias("day")
-    ).write.partitionBy("day").parquet(staged)
-    lines = spark.read.parquet(staged)
-    days = [r[0] for r in lines.select("day").distinct().orderBy("day").collect()]
+    staged = f"{base}/daily"
+    daily_word_count(spark, root).repartition("day").write.partitionBy("day").parquet(staged)
+    daily = spark.read.parquet(staged)
+    days = [r[0] for r in daily.select("day").distinct().orderBy("day").collect()]
     table = f"{base}/counts"
+    committed = _committed(spark, table)
     for day in days:
-        merge_word_counts(spark, lines.where(F.col("day") == F.lit(day)), day.isoformat(), table)
+        merge_counts(spark, daily.where(F.col("day") == F.lit(day)), day.isoformat(), table, committed)
     return read_stored_counts(spark, table)
 
 
