@@ -115,21 +115,23 @@ def term_pairs(bags: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
         lambda k: F.slice("bag", k * block + 1, block),
     )
     with_blocks = lists.select("line_id", blocks.alias("blocks"))
+    # The outer forms keep Catalyst from inferring a size filter that would
+    # evaluate the block expression a second time; bags are never empty.
     first = with_blocks.select(
-        "line_id", "blocks", F.posexplode("blocks").alias("i", "block_i")
+        "line_id", "blocks", F.posexplode_outer("blocks").alias("i", "block_i")
     )
-    # Blocks j >= i; the diagonal block is not repeated as a second array.
-    later = F.slice("blocks", F.col("i") + 2, F.size("blocks"))
-    diagonal = first.select(
-        "line_id", "i", F.col("i").alias("j"), "block_i",
-        F.lit(None).cast(first.schema["block_i"].dataType).alias("block_j"),
-    )
-    off = first.select(
-        "line_id", "i", "block_i", F.posexplode(later).alias("offset", "block_j")
+    # Blocks j >= i; offset 0 is block i itself, which is not shipped twice.
+    later = F.slice("blocks", F.col("i") + 1, F.size("blocks"))
+    tasks = first.select(
+        "line_id", "i", "block_i", F.posexplode_outer(later).alias("offset", "block_j")
     ).select(
-        "line_id", "i", (F.col("i") + F.col("offset") + 1).alias("j"), "block_i", "block_j"
+        "line_id",
+        "i",
+        (F.col("i") + F.col("offset")).alias("j"),
+        "block_i",
+        F.when(F.col("offset") > 0, F.col("block_j")).alias("block_j"),
     )
-    spread = diagonal.unionByName(off).repartition(
+    spread = tasks.repartition(
         _spread_partitions(lists), "line_id", "i", "j"
     )
     left = spread.select(
