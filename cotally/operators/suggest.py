@@ -108,15 +108,20 @@ def term_vectors(pair_counts: DataFrame, dims: int = 64) -> DataFrame:
     ppmi = cells.join(row, "t").join(col_, "u").select("t", "u", pmi.alias("w")).where(
         F.col("w") > 0
     )
-    signs = F.transform(
-        F.sequence(F.lit(0), F.lit(dims - 1)),
-        lambda d: F.when(F.xxhash64(d, F.col("u")) % 2 == 0, F.col("w")).otherwise(-F.col("w")),
-    )
-    spread = ppmi.select("t", F.posexplode(signs).alias("d", "x"))
-    summed = spread.groupBy("t", "d").agg(F.sum("x").alias("x"))
-    vecs = summed.groupBy("t").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("d", "x"))), lambda e: e["x"]).alias("v")
+    # One signed sum per dimension, all in one partially aggregated pass:
+    # the cells are not multiplied into one row per dimension.  The sign of
+    # dimension d is bit d % 64 of the neighbour's hash number d // 64.
+    hashes = ppmi.select(
+        "t", "w", *[F.xxhash64(F.lit(g), F.col("u")).alias(f"_h{g}") for g in range((dims + 63) // 64)]
     )
+    w = F.col("w")
+
+    def signed(d: int):
+        bit = F.shiftrightunsigned(F.col(f"_h{d // 64}"), d % 64).bitwiseAND(F.lit(1))
+        return F.when(bit == 0, w).otherwise(-w)
+
+    summed = hashes.groupBy("t").agg(*[F.sum(signed(d)).alias(f"_x{d}") for d in range(dims)])
+    vecs = summed.select("t", F.array(*[F.col(f"_x{d}") for d in range(dims)]).alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
     return vecs.select(
         F.col("t").alias("term"),
