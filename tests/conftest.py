@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = (
+    builder = (
         SparkSession.builder.master("local[4]")
         .appName("cotally-tests")
         .config("spark.ui.enabled", "false")
@@ -20,13 +20,16 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session = builder.getOrCreate()
     folder = session.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        # The checkpoint folder is fixed when a session starts; name one of
+        # our own only where the environment names none.
+        session.stop()
         folder = tempfile.mkdtemp(prefix="cotally-ckpt-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
+        session = builder.config("spark.checkpoint.dir", folder).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(folder)
     yield session
 
