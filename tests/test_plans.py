@@ -10,9 +10,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_pair_count_shuffles_twice_and_combines_map_side(spark, sf001):
+def test_pair_count_shuffles_lines_blocks_and_pairs_once_each(spark, sf001):
     p = plan(corpus.cooccurrence_pairs(spark, sf001))
-    assert p.count("Exchange hashpartitioning") == 2
+    exchanges = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 3
+    # Lines by id, block pairs of a line before their expansion, pairs by key.
+    assert sum("hashpartitioning(line_id" in e and ", i#" in e for e in exchanges) == 1
+    assert sum("hashpartitioning(term_a" in e for e in exchanges) == 1
     assert "partial_sum" in p
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
