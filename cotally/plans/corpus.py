@@ -80,6 +80,22 @@ def tokenize_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return T.tokenize(corpus_lines(spark, root), "cooccurrence")
 
 
+TOKENIZE_WORDS_SQL = f"""
+WITH {_LINES_SQL}
+SELECT line_id, regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS terms FROM lines
+"""
+
+TOKENIZE_COOCCURRENCE_SQL = f"""
+WITH {_LINES_SQL}
+SELECT line_id,
+       list_filter(
+         list_transform(string_split_regex(line, '[ \\t\\n\\x0B\\f\\r]+'),
+                        lambda p: regexp_replace(p, '^[\\x01-\\x20]+|[\\x01-\\x20]+$', '', 'g')),
+         lambda p: p <> '') AS terms
+FROM lines
+"""
+
+
 def term_pairs_per_line(spark: SparkSession, root: str) -> DataFrame:
     """Per line, weighted pairs of different terms: ``line_id, term_a, term_b, n``."""
     return T.term_pairs_per_line(_bags(spark, root))
