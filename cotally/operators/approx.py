@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,20 +58,85 @@ def line_length_quantiles(lines: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0
     )
 
 
-def heavy_pair_counts(bags: DataFrame, share: float = 0.001) -> DataFrame:
-    """``term_a, term_b, n_est``: pair counts restricted to heavy terms.
+def heavy_pairs(bags: DataFrame, share: float = 0.001) -> DataFrame:
+    """``term_a, term_b``: pairs of heavy terms that share at least one line.
 
     Only terms making up at least ``share`` of all occurrences take part, so
-    at most ``(1 / share)^2 / 2`` pair keys exist whatever the corpus size; the
-    counts of those pairs are exact.  Lines are filtered to heavy terms before
-    pairing, which also bounds the per-line expansion.
+    at most ``(1 / share)^2 / 2`` pairs exist whatever the corpus size.  Lines
+    are filtered to heavy terms before pairing, which also bounds the
+    per-line expansion.
     """
     term_n = bags.groupBy("term").agg(F.sum("c").alias("n"))
     total = term_n.select(F.sum("n")).scalar()
     heavy = term_n.where(F.col("n") >= F.lit(share) * total).select("term")
     kept = bags.join(heavy, "term", "left_semi")
-    return T.cooccurrence_pairs(kept, min_count=1).select(
-        "term_a", "term_b", F.col("n").cast("double").alias("n_est")
+    return T.term_pairs(kept).select("term_a", "term_b").distinct()
+
+
+def heavy_pair_counts(bags: DataFrame, share: float = 0.001) -> DataFrame:
+    """``term_a, term_b, n``: exact weighted counts of the pairs of :func:`heavy_pairs`."""
+    term_n = bags.groupBy("term").agg(F.sum("c").alias("n"))
+    total = term_n.select(F.sum("n")).scalar()
+    heavy = term_n.where(F.col("n") >= F.lit(share) * total).select("term")
+    kept = bags.join(heavy, "term", "left_semi")
+    return T.cooccurrence_pairs(kept, min_count=1)
+
+
+# Count-min sketch defaults: an estimate exceeds the true count by more than
+# EPSILON times the total pair weight with probability at most DELTA.
+PAIR_SKETCH_EPSILON = 1e-4
+PAIR_SKETCH_DELTA = 0.01
+
+
+def sketch_shape(epsilon: float = PAIR_SKETCH_EPSILON, delta: float = PAIR_SKETCH_DELTA) -> tuple[int, int]:
+    """``(depth, width)`` of a count-min sketch (Cormode and Muthukrishnan, 2005)."""
+    return math.ceil(math.log(1.0 / delta)), math.ceil(math.e / epsilon)
+
+
+def _pair_buckets(depth: int, width: int) -> Column:
+    return F.array(
+        *[F.pmod(F.xxhash64(F.lit(r), "term_a", "term_b"), F.lit(width)) for r in range(depth)]
+    )
+
+
+def pair_count_sketch(
+    bags: DataFrame, epsilon: float = PAIR_SKETCH_EPSILON, delta: float = PAIR_SKETCH_DELTA
+) -> DataFrame:
+    """``depth, bucket, n``: a count-min sketch of the weighted pair counts.
+
+    Every pair of different terms of a line adds ``c(a) * c(b)`` to one cell
+    per sketch row.  The aggregate has at most ``depth * width`` keys, so the
+    map-side partial aggregate ships at most that many rows per task and the
+    result stays that small, however many distinct pairs the corpus holds.
+    """
+    depth, width = sketch_shape(epsilon, delta)
+    pairs = T.term_pairs(bags)
+    cells = pairs.select(
+        F.posexplode(_pair_buckets(depth, width)).alias("depth", "bucket"),
+        (F.col("c_a") * F.col("c_b")).alias("w"),
+    )
+    return cells.groupBy("depth", "bucket").agg(F.sum("w").alias("n"))
+
+
+def estimate_pair_counts(
+    sketch: DataFrame,
+    pairs: DataFrame,
+    epsilon: float = PAIR_SKETCH_EPSILON,
+    delta: float = PAIR_SKETCH_DELTA,
+) -> DataFrame:
+    """``term_a, term_b, n_est``: sketch estimates for the given pairs.
+
+    The estimate is the smallest of the pair's cells, so it never falls below
+    the true count.  The sketch has a fixed number of rows, so it is
+    broadcast to the pairs.
+    """
+    depth, width = sketch_shape(epsilon, delta)
+    keyed = pairs.select(
+        "term_a", "term_b", F.posexplode(_pair_buckets(depth, width)).alias("depth", "bucket")
+    )
+    joined = keyed.join(F.broadcast(sketch), ["depth", "bucket"], "left")
+    return joined.groupBy("term_a", "term_b").agg(
+        F.min(F.coalesce(F.col("n"), F.lit(0))).cast("double").alias("n_est")
     )
 
 

@@ -141,3 +141,56 @@ def test_term_vectors_reflect_shared_contexts(spark):
     assert abs(dot(v["cat"], v["cat"]) - 1) < 1e-9
     assert dot(v["cat"], v["dog"]) > 0.95
     assert abs(dot(v["cat"], v["car"])) < 0.5
+
+
+def _exact_pairs(texts):
+    from collections import Counter
+
+    exact = Counter()
+    for text in texts:
+        bag = Counter(text.split())
+        for a, b in itertools.combinations(sorted(bag), 2):
+            exact[(a, b)] += bag[a] * bag[b]
+    return exact
+
+
+def test_pair_sketch_never_underestimates_and_stays_within_bound(spark):
+    rnd = random.Random(11)
+    vocab = [f"w{i}" for i in range(40)]
+    texts = [" ".join(rnd.choice(vocab) for _ in range(rnd.randint(1, 12))) for _ in range(300)]
+    texts += ["w0 w0 w0 w1", "", "w2"]
+    rows = [(i, "f", t) for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "line_id long, file_path string, line string")
+    bags = T.term_bags(lines, "cooccurrence")
+    # A deliberately small sketch, so that many pairs share cells.
+    epsilon, delta = 0.05, 0.01
+    sketch = A.pair_count_sketch(bags, epsilon, delta)
+    depth, width = A.sketch_shape(epsilon, delta)
+    assert sketch.count() <= depth * width
+    exact = _exact_pairs(texts)
+    total = sum(exact.values())
+    wanted = spark.createDataFrame(list(exact), "term_a string, term_b string")
+    est = {
+        (r["term_a"], r["term_b"]): r["n_est"]
+        for r in A.estimate_pair_counts(sketch, wanted, epsilon, delta).collect()
+    }
+    assert set(est) == set(exact)
+    assert all(est[k] >= exact[k] for k in exact)
+    over = [k for k in exact if est[k] - exact[k] > epsilon * total]
+    assert len(over) <= max(1, int(0.05 * len(exact)))
+
+
+def test_approx_pair_counts_cover_heavy_pairs(spark, sf001):
+    from cotally.plans import statistics
+
+    got = {
+        (r["term_a"], r["term_b"]): r["n_est"]
+        for r in statistics.approx_pair_counts(spark, sf001).collect()
+    }
+    bags = T.term_bags(corpus.corpus_lines(spark, sf001), "cooccurrence")
+    exact = {
+        (r["term_a"], r["term_b"]): r["n"] for r in A.heavy_pair_counts(bags, 0.001).collect()
+    }
+    total = T.cooccurrence_pairs(bags, min_count=1).agg(F.sum("n")).first()[0]
+    assert set(got) == set(exact)
+    assert all(exact[k] <= got[k] <= exact[k] + A.PAIR_SKETCH_EPSILON * total for k in exact)
