@@ -332,6 +332,24 @@ FROM attrs GROUP BY name, value
 """
 
 
+def exif_attribute_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per EXIF name: dumps holding it, their share, distinct values and rows.
+
+    Tells which attributes are common and varied enough to be worth
+    correlating with tags.
+    """
+    return X.attribute_coverage(_dumps(spark, root))
+
+
+EXIF_ATTRIBUTE_COVERAGE_SQL = f"""
+WITH {_ATTRS_SQL}
+SELECT name, count(DISTINCT path)::BIGINT AS dumps,
+       count(DISTINCT path)::DOUBLE / (SELECT count(DISTINCT path) FROM exif_dumps) AS share,
+       count(DISTINCT value)::BIGINT AS distinct_values, count(*)::BIGINT AS occurrences
+FROM attrs GROUP BY name
+"""
+
+
 def companion_tags(spark: SparkSession, root: str) -> DataFrame:
     """Dumps joined to the untrimmed tags of their image's tag file."""
     return X.join_companion_tags(_dumps(spark, root), _tag_files(spark, root))
