@@ -79,9 +79,9 @@ def word_count_per_file(lines: DataFrame, dialect: str = "words") -> DataFrame:
     )
 
 
-def bag_lists(bags: DataFrame) -> DataFrame:
-    """``line_id, bag``: each line's distinct terms with counts, sorted by term."""
-    return bags.groupBy("line_id").agg(
+def bag_lists(bags: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``line_id, *keep, bag``: each line's distinct terms with counts, sorted by term."""
+    return bags.groupBy("line_id", *keep).agg(
         F.sort_array(F.collect_list(F.struct("term", "c"))).alias("bag")
     )
 
@@ -94,8 +94,8 @@ def _spread_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def term_pairs(bags: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
-    """``line_id, term_a, term_b, c_a, c_b``: every two different terms of a line.
+def term_pairs(bags: DataFrame, block: int = PAIR_BLOCK, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``line_id, *keep, term_a, term_b, c_a, c_b``: every two different terms of a line.
 
     ``term_a < term_b`` in byte order.  There is no distance limit; a line with
     D distinct terms gives D * (D - 1) / 2 rows.
@@ -106,26 +106,28 @@ def term_pairs(bags: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     becomes one row; those rows are hash-distributed on ``(line_id, i, j)``
     and only then expanded.  The shuffle carries about D * D / block entries
     per line instead of D * D / 2 pairs, and one line's pairs are generated
-    by many tasks.
+    by many tasks.  ``keep`` names columns of ``bags`` that depend only on the
+    line (such as ``file_path``); they ride along.
     """
-    lists = bag_lists(bags)
+    lists = bag_lists(bags, keep)
     n_blocks = F.ceil(F.size("bag") / F.lit(block)).cast("int")
     blocks = F.transform(
         F.sequence(F.lit(0), n_blocks - 1),
         lambda k: F.slice("bag", k * block + 1, block),
     )
-    with_blocks = lists.select("line_id", blocks.alias("blocks"))
+    with_blocks = lists.select("line_id", *keep, blocks.alias("blocks"))
     # The outer forms keep Catalyst from inferring a size filter that would
     # evaluate the block expression a second time; bags are never empty.
     first = with_blocks.select(
-        "line_id", "blocks", F.posexplode_outer("blocks").alias("i", "block_i")
+        "line_id", *keep, "blocks", F.posexplode_outer("blocks").alias("i", "block_i")
     )
     # Blocks j >= i; offset 0 is block i itself, which is not shipped twice.
     later = F.slice("blocks", F.col("i") + 1, F.size("blocks"))
     tasks = first.select(
-        "line_id", "i", "block_i", F.posexplode_outer(later).alias("offset", "block_j")
+        "line_id", *keep, "i", "block_i", F.posexplode_outer(later).alias("offset", "block_j")
     ).select(
         "line_id",
+        *keep,
         "i",
         (F.col("i") + F.col("offset")).alias("j"),
         "block_i",
@@ -135,14 +137,15 @@ def term_pairs(bags: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
         _spread_partitions(lists), "line_id", "i", "j"
     )
     left = spread.select(
-        "line_id", "block_i", "block_j", F.posexplode("block_i").alias("p", "a")
+        "line_id", *keep, "block_i", "block_j", F.posexplode("block_i").alias("p", "a")
     )
     partners = F.when(
         F.col("block_j").isNull(), F.slice("block_i", F.col("p") + 2, F.size("block_i"))
     ).otherwise(F.col("block_j"))
-    pairs = left.select("line_id", "a", F.explode(partners).alias("b"))
+    pairs = left.select("line_id", *keep, "a", F.explode(partners).alias("b"))
     return pairs.select(
         "line_id",
+        *keep,
         F.col("a.term").alias("term_a"),
         F.col("b.term").alias("term_b"),
         F.col("a.c").alias("c_a"),
@@ -206,6 +209,19 @@ def cooccurrence_pairs(bags: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> D
     return min_support(counts, min_count) if min_count > 1 else counts
 
 
+def cooccurrence_pairs_by_file(bags: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
+    """``file_path, term_a, term_b, n``: pair counts within each file, ``n >= min_count``.
+
+    ``bags`` must carry ``file_path``.  The aggregate key holds the pair, so
+    a file with a large share of all lines is still spread over many tasks.
+    """
+    pairs = term_pairs(bags, keep=("file_path",))
+    counts = pairs.groupBy("file_path", "term_a", "term_b").agg(
+        F.sum(F.col("c_a") * F.col("c_b")).alias("n")
+    )
+    return min_support(counts, min_count) if min_count > 1 else counts
+
+
 def diagonal_cells(bags: DataFrame, weighted: bool = False) -> DataFrame:
     """``term, n`` for every distinct term: its stripe entry for itself.
 

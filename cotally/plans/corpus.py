@@ -134,6 +134,23 @@ GROUP BY a.term, b.term HAVING sum(a.c * b.c) >= 3
 """
 
 
+def cooccurrence_pairs_by_file(spark: SparkSession, root: str, min_count: int = T.DEFAULT_MIN_COUNT) -> DataFrame:
+    """Weighted pairs within each corpus file, ``n >= min_count``: ``file_path, term_a, term_b, n``.
+
+    Comparing a file's pairs with the corpus-wide pairs shows files whose
+    vocabulary combines differently from the rest.
+    """
+    return T.cooccurrence_pairs_by_file(_bags(spark, root, ("file_path",)), min_count)
+
+
+COOCCURRENCE_PAIRS_BY_FILE_SQL = f"""
+WITH {_LINES_SQL}, {_COOC_SQL}
+SELECT a.file_path, a.term AS term_a, b.term AS term_b, sum(a.c * b.c)::BIGINT AS n
+FROM bag a JOIN bag b ON a.line_id = b.line_id AND a.term < b.term
+GROUP BY a.file_path, a.term, b.term HAVING sum(a.c * b.c) >= 3
+"""
+
+
 def cooccurrence_cells(spark: SparkSession, root: str) -> DataFrame:
     """The stripes matrix as flat non-zero cells: ``term, neighbour, n``."""
     return T.cooccurrence_cells(_bags(spark, root))
