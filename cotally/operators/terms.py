@@ -91,7 +91,15 @@ PAIR_BLOCK = 64
 
 
 def _spread_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions for spreading block pairs: at least one per core of the cluster."""
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        n = max(n, spark.sparkContext.defaultParallelism)
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) keep the shuffle setting.
+        pass
+    return n
 
 
 def term_pairs(bags: DataFrame, block: int = PAIR_BLOCK, keep: tuple[str, ...] = ()) -> DataFrame:
