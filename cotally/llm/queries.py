@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotally.llm import decontaminate, language, toxicity
 from cotally.llm.exact_dedup import group_exact_copies
 from cotally.llm.license_scan import scan_licenses
+from cotally.llm.packing import pack_sequences
 from cotally.llm.secret_scan import scan_secrets
 from cotally.sources.tables import read_table
 
@@ -26,3 +28,27 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents are exact copies, and which of each group stays."""
     return group_exact_copies(read_table(spark, tables, "documents"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labels."""
+    docs = read_table(spark, tables, "documents")
+    return language.identify_languages(docs, language.train(docs))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labels."""
+    docs = read_table(spark, tables, "documents")
+    return toxicity.score_toxicity(docs, toxicity.train(docs, read_table(spark, tables, "labels")))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's tokens placed in sequences of 1024."""
+    return pack_sequences(read_table(spark, tables, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    return decontaminate.benchmark_overlap(
+        read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark")
+    )
