@@ -15,6 +15,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 30_000
 
 _powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
@@ -57,8 +58,8 @@ AS_WRITTEN = byte_codes(WHITE_SPACE, lower=False)
 LOWER_CASE = byte_codes(WHITE_SPACE, lower=True)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each hold about ``most`` bytes, or are a single one."""
+def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut batches to at most ``rows`` texts of about ``most`` bytes together, or a single one."""
     for batch in batches:
         if batch.num_rows:
             ends = text_bytes(batch.column(column))[1][1:]
@@ -66,6 +67,7 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", most: int =
             while start < batch.num_rows:
                 before = ends[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+                stop = min(stop, start + rows)
                 yield batch.slice(start, stop - start)
                 start = stop
 

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotally.llm import decontaminate, language, toxicity
 from cotally.llm.exact_dedup import group_exact_copies
+from cotally.llm.jaccard import link_similar
 from cotally.llm.license_scan import scan_licenses
 from cotally.llm.packing import pack_sequences
 from cotally.llm.secret_scan import scan_secrets
+from cotally.llm.substring_dedup import remove_repeated_passages
+from cotally.llm.suffix_dedup import remove_repeated_bytes
 from cotally.sources.tables import read_table
 
 
@@ -52,3 +55,20 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     return decontaminate.benchmark_overlap(
         read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark")
     )
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of documents whose sets of 4-word shingles are at least 85% similar."""
+    return link_similar(read_table(spark, tables, "documents"), words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    kept = remove_repeated_passages(read_table(spark, tables, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    kept = remove_repeated_bytes(read_table(spark, tables, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
