@@ -13,10 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotally.llm.storage import corpus, discard, new_folder, stored
+from cotally.llm.storage import corpus, discard, new_folder, settings, stored
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives on disk.  Without preallocated files, many small partitions stay small.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: Copies of a kept text, so that a large group is compared in as many tasks.
 SALTS = 16
@@ -27,9 +32,7 @@ def update_state(arrivals_folder: str, spark: SparkSession, state_folder: str) -
 
     Files of ``arrivals_folder`` already counted in ``state_folder`` are not read again.
     """
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
+    with settings(spark, STATE_SETTINGS):
         query = (
             spark.readStream.schema("doc_id bigint, digest binary")
             .parquet(arrivals_folder)
@@ -42,11 +45,6 @@ def update_state(arrivals_folder: str, spark: SparkSession, state_folder: str) -
             .start()
         )
         query.awaitTermination()
-    finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
     state = spark.read.format("statestore").load(state_folder)
     largest, rows = [f"value.`{field.name}`" for field in state.schema["value"].dataType.fields][-2:]
     return state.select(

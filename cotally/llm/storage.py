@@ -26,14 +26,24 @@ def corpus(docs: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def released_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Shuffle files of the queries run inside are deleted as soon as each query ends."""
-    before = spark.conf.get(RELEASE_SHUFFLES, "false")
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside the block only."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def released_shuffles(spark: SparkSession):
+    """Shuffle files of the queries run inside are deleted as soon as each query ends."""
+    return settings(spark, {RELEASE_SHUFFLES: "true"})
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
