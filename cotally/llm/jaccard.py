@@ -30,7 +30,15 @@ COUNTER_BLOCKS = 64
 #: The most shared prefix shingles a document may ask for.
 MOST_MATCHES = 6
 
-SETS = "doc_id bigint, size bigint, sum bigint, parity bigint, block int, counts binary"
+#: A set's bitmap: bit ``i`` tells whether an odd number of its shingles fall on it.  Two
+#: sets differ in at least as many shingles as their bitmaps differ in bits.
+BITMAP = tuple(f"bits_{i}" for i in range(8))
+BITS = 64 * len(BITMAP)
+
+SETS = (
+    "doc_id bigint, size bigint, sum bigint, parity bigint, block int, counts binary, "
+    + ", ".join(f"{name} bigint" for name in BITMAP)
+)
 PREFIXES = "shingle bigint, doc_id bigint, size int, matches int"
 
 
@@ -51,14 +59,17 @@ def summarized(texts: DataFrame, words: int) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in sliced(batches):
-            rows, all_sets = [], []
+            rows, all_sets, bitmaps = [], [], []
             for found in shingle_sets(batch.column("text"), words):
                 rows.append((len(found), found.sum(dtype=np.uint64), np.bitwise_xor.reduce(found)))
                 all_sets.append(found)
+                odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % BITS, minlength=BITS) & 1
+                bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             slots = (np.concatenate(all_sets) % np.uint64(COUNTERS)).astype(np.int64)
             counts += np.bincount(slots, minlength=COUNTERS).astype(np.uint32)
             size, total, parity = np.ascontiguousarray(np.array(rows, np.uint64).T).view(np.int64)
-            yield _rows(SETS, doc_id=batch.column("doc_id"), size=size, sum=total, parity=parity)
+            bits = dict(zip(BITMAP, np.array(bitmaps).T))
+            yield _rows(SETS, doc_id=batch.column("doc_id"), size=size, sum=total, parity=parity, **bits)
         if counts.any():
             parts = [part.tobytes() for part in counts.reshape(COUNTER_BLOCKS, -1)]
             yield _rows(SETS, block=pa.array(range(COUNTER_BLOCKS), pa.int32()), counts=pa.array(parts, pa.binary()))
@@ -192,7 +203,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     # Of equal sets only the first document goes on.
     unequal = texts.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
     entries = stored(prefixes(unequal, counts, words, percent), "jaccard-prefixes")
-    links = _links(entries, texts, words, percent)
+    bitmaps = summaries.where("counts is null").dropDuplicates(["doc_id"]).select("doc_id", *BITMAP)
+    links = _links(entries, bitmaps, texts, words, percent)
     named = classes.join(links, classes["first_id"] == links["id"], "left").select(
         *same_set, F.coalesce("label", "first_id").alias("component_id")
     )
@@ -204,7 +216,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     )
 
 
-def _links(entries: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(entries: DataFrame, bitmaps: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of similar documents from their prefix shingles."""
     leaders = (
         entries.groupBy("shingle")
@@ -240,16 +252,23 @@ def _links(entries: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
         "jaccard-labelled",
     )
     mixed_shingles = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    open_entries = stored(labelled.join(mixed_shingles.select("shingle"), "shingle"), "jaccard-open")
+    open_entries = stored(
+        labelled.join(mixed_shingles.select("shingle"), "shingle").join(bitmaps, "doc_id"), "jaccard-open"
+    )
     discard(shared, labelled)
     a, b = open_entries.alias("a"), open_entries.alias("b")
+    # The bitmaps bound the overlap from above, so most pairs that fail never become rows.
+    differing = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in BITMAP[1:]),
+                    F.bit_count(F.col(f"a.{BITMAP[0]}").bitwiseXOR(F.col(f"b.{BITMAP[0]}"))))
+    total = F.col("a.size") + F.col("b.size")
     rest = (
         a.join(
             b,
             (F.col("a.shingle") == F.col("b.shingle"))
             & (F.col("a.doc_id") < F.col("b.doc_id"))
             & (F.col("a.label") != F.col("b.label"))
-            & near(F.col("a.size"), F.col("b.size")),
+            & near(F.col("a.size"), F.col("b.size"))
+            & (100 * (total - differing) >= percent * (total + differing)),
         )
         .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a.matches", "b.matches")).alias("needed"))
