@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotally.llm.exchange import run_starts
 from cotally.llm.grams import byte_codes, sliced, text_bytes, windows_hashed
 from cotally.llm.storage import corpus
 
@@ -70,13 +71,17 @@ def noisy_or(logits: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
     return -np.expm1(-np.bincount(texts, np.logaddexp(0, logits), minlength=count)[:count])
 
 
-def evidence(found: Sentences, toxic: np.ndarray, least: float = 2.5) -> np.ndarray:
+def evidence(parts: list[Sentences], labels: list[np.ndarray], least: float = 2.5) -> np.ndarray:
     """How far a gram's count of toxic documents lies above chance, in standard deviations."""
-    sizes = np.diff(np.append(found.starts, len(found.buckets)))
-    pairs = np.unique(np.repeat(found.texts, sizes) * BUCKETS + found.buckets)
-    buckets, marked = pairs % BUCKETS, toxic[pairs // BUCKETS]
-    expected = np.bincount(buckets, minlength=BUCKETS) * toxic.mean()
-    above = (np.bincount(buckets[marked], minlength=BUCKETS) - expected) / np.sqrt(expected + 0.5)
+    held, held_toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for part, toxic in zip(parts, labels):
+        edges = np.append(part.starts[run_starts(part.texts)], len(part.buckets))
+        for text, start, end in zip(np.unique(part.texts), edges[:-1], edges[1:]):
+            grams = np.unique(part.buckets[start:end])
+            held[grams] += 1
+            held_toxic[grams] += toxic[text]
+    expected = held * np.concatenate(labels).mean()
+    above = (held_toxic - expected) / np.sqrt(expected + 0.5)
     above[0] = 0
     return np.where(above >= least, above, 0) / max(1.0, above.max())
 
@@ -84,22 +89,34 @@ def evidence(found: Sentences, toxic: np.ndarray, least: float = 2.5) -> np.ndar
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 150, rate: float = 0.3, decay: float = 1e-6) -> ToxicityModel:
     """Fit the sentence model so that the noisy-or agrees with the document labels (Adam).
 
-    Weights move in proportion to their gram's ``evidence``, so a few labels do not teach
-    the model grams that stand in single documents only.
+    Only grams with ``evidence`` take part, and weights move in proportion to it, so a few
+    labels do not teach the model grams that stand in single documents only.
     """
-    found = sentences_of(*text_bytes(texts))
     weights, bias = np.zeros(BUCKETS, np.float32), -6.0
     if not toxic.any():
         return ToxicityModel(weights, -20.0)
-    scale = evidence(found, toxic)
-    sizes = np.diff(np.append(found.starts, len(found.buckets)))
+    parts, labels, seen = [], [], 0
+    for batch in sliced([pa.record_batch({"text": texts})]):
+        parts.append(sentences_of(*text_bytes(batch.column("text"))))
+        labels.append(toxic[seen : seen + batch.num_rows])
+        seen += batch.num_rows
+    scale = evidence(parts, labels)
+    grams, owners, text_of, sentences, first_text = [], [], [], 0, 0
+    for part, marked in zip(parts, labels):
+        useful = np.flatnonzero(scale[part.buckets])
+        grams.append(part.buckets[useful])
+        owners.append(np.searchsorted(part.starts, useful, side="right") - 1 + sentences)
+        text_of.append(part.texts + first_text)
+        sentences += len(part.starts)
+        first_text += len(marked)
+    buckets, owner, text = np.concatenate(grams), np.concatenate(owners), np.concatenate(text_of)
     first, second = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for step in range(1, rounds + 1):
-        logits = sentence_logits(ToxicityModel(weights, bias), found)
-        score = noisy_or(logits, found.texts, len(toxic)).clip(1e-9, 1 - 1e-9)
+        logits = np.bincount(owner, weights[buckets], minlength=sentences) + bias
+        score = noisy_or(logits, text, len(toxic)).clip(1e-9, 1 - 1e-9)
         chance = np.exp(-np.logaddexp(0, -logits))
-        pull = np.where(toxic, -(1 - score) / score, 1.0)[found.texts] * chance
-        slope = np.bincount(found.buckets, np.repeat(pull, sizes), minlength=BUCKETS) / len(toxic)
+        pull = np.where(toxic, -(1 - score) / score, 1.0)[text] * chance
+        slope = np.bincount(buckets, pull[owner], minlength=BUCKETS) / len(toxic)
         slope = np.append((slope + decay * weights) * scale, pull.sum() / len(toxic))
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope * slope
