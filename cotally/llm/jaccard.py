@@ -8,7 +8,7 @@ if it shares the smaller ``m`` of the two.
 
 Only components are asked for, so pairs inside a group that is already linked are never
 formed: identical sets count as one document, every document is first compared with the
-one it shares most with, and then only pairs between different groups are left.
+leader it shares most with, and then only pairs between different groups are left.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.llm.components import connected
@@ -29,6 +29,8 @@ COUNTERS = 1 << 18
 COUNTER_BLOCKS = 64
 #: The most shared prefix shingles a document may ask for.
 MOST_MATCHES = 6
+#: Times that documents are linked to leaders before all remaining pairs are formed.
+STAR_ROUNDS = 2
 
 #: A set's bitmap: bit ``i`` tells whether an odd number of its shingles fall on it.  Two
 #: sets differ in at least as many shingles as their bitmaps differ in bits.
@@ -217,65 +219,92 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
 
 def _links(entries: DataFrame, bitmaps: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Components of similar documents from their prefix shingles."""
-    leaders = (
+    """Components of similar documents, ``id, label``, from their prefix shingles."""
+    spark = entries.sparkSession
+    several = (
         entries.groupBy("shingle")
-        .agg(F.min(F.struct("doc_id", "size", "matches")).alias("leader"), F.max("doc_id").alias("last_id"))
-        .where("leader.doc_id != last_id")
-        .select("shingle", "leader")
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .where("low != high")
+        .select("shingle")
     )
-    leaders = stored(leaders, "jaccard-leaders")
-    shared = stored(entries.join(leaders, "shingle"), "jaccard-shared")
-    discard(entries, leaders)
-
-    def near(a_size, b_size):
-        return (100 * F.least(a_size, b_size)) >= percent * F.greatest(a_size, b_size)
-
-    # First each document meets the leader it shares most shingles with.
-    best = (
-        shared.where((F.col("doc_id") != F.col("leader.doc_id")) & near(F.col("size"), F.col("leader.size")))
-        .groupBy(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("matches", "leader.matches")).alias("needed"))
-        .where("n >= needed")
-        .groupBy("b")
-        .agg(F.max_by("a", "n").alias("a"))
-        .select("a", "b")
-    )
-    stars = verified(stored(best, "jaccard-pairs"), texts, words, percent)
-    groups = connected(stars)
-
-    # Then the pairs that are still in different groups.
+    shared = stored(entries.join(several, "shingle").join(bitmaps, "doc_id"), "jaccard-shared")
+    discard(entries)
+    links = spark.createDataFrame([], "a bigint, b bigint")
+    groups = spark.createDataFrame([], "id bigint, label bigint")
+    # Stars first: they join large families with one link per document.  What is left
+    # between groups is then compared in full.
+    for candidates in (*[_nearest_leaders] * STAR_ROUNDS, _all_pairs):
+        apart = _between_groups(shared, groups)
+        pairs = stored(candidates(apart, percent), "jaccard-pairs")
+        found = verified(pairs, texts, words, percent)
+        discard(apart, pairs)
+        if not found.isEmpty():
+            links = links.unionAll(found)
+            groups = connected(links)
+    discard(shared)
+    return groups
+
+
+def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries of the shingles that documents of different groups have, with their ``label``."""
     labelled = stored(
-        shared.join(groups, shared["doc_id"] == groups["id"], "left").select(
-            "shingle", "doc_id", "size", "matches", F.coalesce("label", "doc_id").alias("label")
-        ),
+        shared.join(groups, shared["doc_id"] == groups["id"], "left")
+        .withColumn("label", F.coalesce("label", "doc_id"))
+        .drop("id"),
         "jaccard-labelled",
     )
-    mixed_shingles = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    open_entries = stored(
-        labelled.join(mixed_shingles.select("shingle"), "shingle").join(bitmaps, "doc_id"), "jaccard-open"
+    several = (
+        labelled.groupBy("shingle")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low != high")
+        .select("shingle", "low")
     )
-    discard(shared, labelled)
-    a, b = open_entries.alias("a"), open_entries.alias("b")
-    # The bitmaps bound the overlap from above, so most pairs that fail never become rows.
-    differing = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in BITMAP[1:]),
-                    F.bit_count(F.col(f"a.{BITMAP[0]}").bitwiseXOR(F.col(f"b.{BITMAP[0]}"))))
-    total = F.col("a.size") + F.col("b.size")
-    rest = (
-        a.join(
-            b,
-            (F.col("a.shingle") == F.col("b.shingle"))
-            & (F.col("a.doc_id") < F.col("b.doc_id"))
-            & (F.col("a.label") != F.col("b.label"))
-            & near(F.col("a.size"), F.col("b.size"))
-            & (100 * (total - differing) >= percent * (total + differing)),
-        )
-        .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    apart = stored(labelled.join(several, "shingle"), "jaccard-apart")
+    discard(labelled)
+    return apart
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and bitmaps allow the similarity; true for every pair that has it."""
+    differing = F.lit(0)
+    for name in BITMAP:
+        differing = differing + F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")))
+    smaller, larger = (f(f"{a}.size", f"{b}.size") for f in (F.least, F.greatest))
+    total = F.col(f"{a}.size") + F.col(f"{b}.size")
+    return (100 * smaller >= percent * larger) & (100 * (total - differing) >= percent * (total + differing))
+
+
+def _sharing_enough(joined: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` with as many common prefix shingles as the less demanding one asks for."""
+    return (
+        joined.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a.matches", "b.matches")).alias("needed"))
         .where("n >= needed")
-        .select("a", "b")
     )
-    bridges = verified(stored(rest, "jaccard-pairs"), texts, words, percent)
-    if bridges.isEmpty():
-        return groups
-    return connected(stars.unionAll(bridges))
+
+
+def _nearest_leaders(apart: DataFrame, percent: int) -> DataFrame:
+    """Each document with the one leader of another group that it shares most shingles with.
+
+    A shingle's leader is the first document of its lowest group.
+    """
+    firsts = apart.where("label = low").groupBy("shingle").agg(F.min("doc_id").alias("doc_id"))
+    leaders = stored(apart.join(firsts, ["shingle", "doc_id"]).dropDuplicates(["shingle"]), "jaccard-leaders")
+    a, b = leaders.alias("a"), apart.alias("b")
+    met = a.join(
+        b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & _may_link("a", "b", percent)
+    )
+    return _sharing_enough(met).groupBy("b").agg(F.max_by("a", "n").alias("a")).select("a", "b")
+
+
+def _all_pairs(apart: DataFrame, percent: int) -> DataFrame:
+    """Every pair of documents of different groups that may still be similar."""
+    a, b = apart.alias("a"), apart.alias("b")
+    met = a.join(
+        b,
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.doc_id") < F.col("b.doc_id"))
+        & (F.col("a.label") != F.col("b.label"))
+        & _may_link("a", "b", percent),
+    )
+    return _sharing_enough(met).select("a", "b")
