@@ -29,8 +29,8 @@ COUNTERS = 1 << 18
 COUNTER_BLOCKS = 64
 #: The most shared prefix shingles a document may ask for.
 MOST_MATCHES = 6
-#: Times that documents are linked to leaders before all remaining pairs are formed.
-STAR_ROUNDS = 2
+#: Times that documents are linked to leaders before the remaining pairs are formed.
+STAR_ROUNDS = 1
 
 #: A set's bitmap: bit ``i`` tells whether an odd number of its shingles fall on it.  Two
 #: sets differ in at least as many shingles as their bitmaps differ in bits.
