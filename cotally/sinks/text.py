@@ -11,8 +11,6 @@ broadcast is bounded by the partition count, not by the data.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,18 +40,25 @@ def number_lines(df: DataFrame, order: list, name: str = "line_no") -> DataFrame
 
 
 def _check_output(spark: SparkSession, out: str, inputs: list[str]) -> None:
-    out_abs = os.path.abspath(out)
-    for path in inputs:
-        src = os.path.abspath(path)
-        if out_abs == src or out_abs.startswith(src.rstrip("/") + "/"):
-            raise ValueError(f"output {out!r} lies inside input {path!r}")
+    """Refuse an output folder equal to, inside or around an input: replacing it loses data."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def full(name: str) -> str:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        return path.getFileSystem(hadoop).makeQualified(path).toString().rstrip("/") + "/"
+
+    target = full(out)
+    for name in inputs:
+        source = full(name)
+        if target.startswith(source) or source.startswith(target):
+            raise ValueError(f"output {out!r} overlaps input {name!r}")
 
 
 def write_text_lines(df: DataFrame, out: str, line: Column | str, order: list, inputs: list[str] = ()) -> None:
     """Replace ``out`` with the text lines ``line`` in the global order ``order``.
 
     Part files are written in range order, so reading them in name order gives
-    the sorted text.  ``out`` may not lie inside any of ``inputs``.
+    the sorted text.  ``out`` may not overlap any of ``inputs``.
     """
     _check_output(df.sparkSession, out, list(inputs))
     text = F.col(line) if isinstance(line, str) else line
@@ -112,7 +117,7 @@ def write_packed_directories(tag_files: DataFrame, out: str, inputs: list[str] =
     """Replace ``out`` with one text file per directory (``out/dir=<d>/part-*``).
 
     Files are streamed in path order within each directory; no directory is
-    assembled as one value.  ``out`` may not lie inside any of ``inputs``.
+    assembled as one value.  ``out`` may not overlap any of ``inputs``.
     """
     _check_output(tag_files.sparkSession, out, list(inputs))
     files = packed_files(tag_files)

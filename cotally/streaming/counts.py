@@ -5,9 +5,8 @@ Every stream here follows one pattern:
 * the source is a file stream over a table folder (new Parquet files are new
   data); Spark's checkpoint at ``state_dir`` records which files were read,
   so a stopped query resumes from its last committed batch;
-* repeated deliveries are dropped with ``dropDuplicatesWithinWatermark`` on
-  the item key, watermarked on its arrival or modification time, so the
-  deduplication state is bounded by the watermark delay;
+* repeated deliveries are dropped by item key; the keys seen stay in RocksDB
+  state on disk and never expire, so a row counts once however late it comes;
 * each micro-batch is aggregated like the batch job and written by
   ``foreachBatch`` as one *delta* partition ``batch_id=<n>``, overwriting
   only that partition; a batch replayed after a failure rewrites the same
@@ -39,20 +38,26 @@ from cotally.operators import terms as T
 from cotally.session import scratch_path
 from cotally.sources.images import parse_tag_files, read_descriptor_vectors
 from cotally.sources.lines import table_exists
-from cotally.sources.tables import read_table
+from cotally.sources.tables import read_table, table_path
 
-# How long a repeated delivery may trail its first copy, in event time.
-DEDUP_DELAY = "14 days"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over table ``name`` of folder ``root`` (``<name>*.parquet`` files)."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(root).schema
+    """A file stream over table ``name`` of folder ``root``.
+
+    The table is a folder of part files, or one or more files ``<name>*.parquet``.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder = files.exists(path) and files.getFileStatus(path).isDirectory()
+    source, pattern = (table_path(root, name), "*.parquet") if folder else (root, f"{name}*.parquet")
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(source).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(source)
 
 
 def _delta_writer(counts: Callable[[DataFrame], DataFrame], table: str):
@@ -70,13 +75,22 @@ def _delta_writer(counts: Callable[[DataFrame], DataFrame], table: str):
 
 def run_delta_stream(stream: DataFrame, counts: Callable[[DataFrame], DataFrame], state_dir: str, table: str) -> None:
     """Process everything available in ``stream`` into delta partitions of ``table``."""
-    query = (
-        stream.writeStream.foreachBatch(_delta_writer(counts, table))
-        .option("checkpointLocation", state_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_PROVIDER, None)
+    spark.conf.set(STATE_PROVIDER, ON_DISK)
+    try:
+        query = (
+            stream.writeStream.foreachBatch(_delta_writer(counts, table))
+            .option("checkpointLocation", state_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, before)
 
 
 def read_counts(spark: SparkSession, table: str, keys: list[str], min_count: int = 1) -> DataFrame:
@@ -94,9 +108,7 @@ def read_counts(spark: SparkSession, table: str, keys: list[str], min_count: int
 
 
 def _deduplicated_lines(lines: DataFrame) -> DataFrame:
-    return lines.withWatermark("arrived_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(
-        ["line_id"]
-    )
+    return lines.dropDuplicates(["line_id"])
 
 
 def word_count_stream(lines: DataFrame, state_dir: str, table: str) -> None:
@@ -121,9 +133,7 @@ def pair_count_stream(lines: DataFrame, state_dir: str, table: str) -> None:
 
 def feature_tag_count_stream(tag_files: DataFrame, vectors: DataFrame, state_dir: str, table: str) -> None:
     """Keep feature trigram and tag counts of arriving tag files against static vectors."""
-    files = tag_files.withWatermark("modified_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(
-        ["path"]
-    )
+    files = tag_files.dropDuplicates(["path"])
     joined = FT.join_descriptors(parse_tag_files(files, "trimmed"), vectors)
     run_delta_stream(joined, lambda b: FT.feature_tag_counts(b), state_dir, table)
 
@@ -151,8 +161,11 @@ def exif_tag_count_stream(dumps: DataFrame, tag_files: DataFrame, state_dir: str
                     dump_path, dump_text, has_dump = row.path, row.text, True
                 elif row.kind == "tags" and not has_tags:
                     tags, has_tags = list(row.tags), True
-        state.update((dump_path, dump_text, tags, has_dump, has_tags))
-        if has_dump and has_tags:
+        if not (has_dump and has_tags):
+            state.update((dump_path, dump_text, tags, has_dump, has_tags))
+        else:
+            # Only the mark that both have come stays; texts and tags leave the state.
+            state.update((None, None, None, True, True))
             yield pd.DataFrame(
                 {"image": [key[0]], "path": [dump_path], "text": [dump_text], "tags": [tags]}
             )

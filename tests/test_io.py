@@ -14,6 +14,7 @@ from cotally.sinks.text import (
     pack_directories,
     write_kv_text,
     write_packed_directories,
+    write_text_lines,
 )
 from cotally.sources.files import read_descriptor_file_tree, read_tag_file_tree
 from cotally.sources.images import parse_tag_files, read_descriptor_vectors
@@ -111,3 +112,14 @@ def test_ingest_is_idempotent(spark, scratch):
     more = spark.createDataFrame([(3, "f", 3, "c", None), (2, "f", 2, "b", None)], schema)
     assert ingest_text_lines(spark, more, table).added == 1
     assert spark.read.parquet(table).count() == 3
+
+
+@pytest.mark.parametrize("out", ["in", "in/deeper", "."])
+def test_output_that_overlaps_an_input_is_refused(spark, scratch, out):
+    source = scratch / "in"
+    source.mkdir()
+    (source / "kept.txt").write_text("kept")
+    lines = spark.createDataFrame([("a",)], "value string")
+    with pytest.raises(ValueError, match="overlaps"):
+        write_text_lines(lines, str(scratch / out), "value", ["value"], [f"file://{source}"])
+    assert (source / "kept.txt").read_text() == "kept"

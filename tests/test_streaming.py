@@ -100,3 +100,15 @@ def test_utc_day_ignores_session_time_zone(spark):
         batches.utc_day(F.to_timestamp("s")).alias("d")
     ).first()[0]
     assert utc == dt.date(2026, 1, 1)
+
+
+def test_late_rows_count_once_from_a_folder_of_part_files(spark, scratch):
+    """A row two months older than the newest still counts; a repeated delivery does not."""
+    root, state, table = str(scratch / "tables"), str(scratch / "state"), str(scratch / "counts")
+    schema = "line_id bigint, file_path string, line_no int, line string, arrived_at timestamp"
+    new, old = (1, "a", 1, "dusk dawn", dt.datetime(2026, 3, 1)), (2, "a", 2, "dusk", dt.datetime(2026, 1, 1))
+    for rows in ([new], [old, new], [old]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/text_lines.parquet")
+        counts.word_count_stream(counts.table_stream(spark, root, "text_lines", 1), state, table)
+    found = {r.term: r.n for r in counts.read_counts(spark, table, ["term"]).collect()}
+    assert found == {"dusk": 2, "dawn": 1}
