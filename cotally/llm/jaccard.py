@@ -29,8 +29,8 @@ COUNTERS = 1 << 18
 COUNTER_BLOCKS = 64
 #: The most shared prefix shingles a document may ask for.
 MOST_MATCHES = 6
-#: Times that documents are linked to leaders before the remaining pairs are formed.
-STAR_ROUNDS = 1
+#: Pairs for each prefix shingle that are few enough to form them all at once.
+FEW_PAIRS = 2
 
 #: A set's bitmap: bit ``i`` tells whether an odd number of its shingles fall on it.  Two
 #: sets differ in at least as many shingles as their bitmaps differ in bits.
@@ -231,11 +231,16 @@ def _links(entries: DataFrame, bitmaps: DataFrame, texts: DataFrame, words: int,
     discard(entries)
     links = spark.createDataFrame([], "a bigint, b bigint")
     groups = spark.createDataFrame([], "id bigint, label bigint")
-    # Stars first: they join large families with one link per document.  What is left
-    # between groups is then compared in full.
-    for candidates in (*[_nearest_leaders] * STAR_ROUNDS, _all_pairs):
+    # Stars first: they join large families with one link per document.  They are repeated
+    # while many pairs of documents in different groups are left and each round leaves at
+    # least a tenth fewer; then all pairs that are left are compared.
+    before, finished = None, False
+    while not finished:
         apart = _between_groups(shared, groups)
-        pairs = stored(candidates(apart, percent), "jaccard-pairs")
+        shingles, ahead = _pairs_ahead(apart)
+        finished = ahead <= FEW_PAIRS * shingles or (before is not None and ahead > 0.9 * before)
+        before = ahead
+        pairs = stored((_all_pairs if finished else _nearest_leaders)(apart, percent), "jaccard-pairs")
         found = verified(pairs, texts, words, percent)
         discard(apart, pairs)
         if not found.isEmpty():
@@ -264,11 +269,25 @@ def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return apart
 
 
+def _pairs_ahead(apart: DataFrame) -> tuple[int, int]:
+    """Entries, and pairs of entries with the same shingle in different groups."""
+    in_group = apart.groupBy("shingle", "label").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    by_shingle = in_group.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+    entries, pairs = by_shingle.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
+    return int(entries or 0), int(pairs or 0)
+
+
+def _differing(a: str, b: str) -> Column:
+    """Bits in which two bitmaps differ."""
+    found = F.lit(0)
+    for name in BITMAP:
+        found = found + F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")))
+    return found
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and bitmaps allow the similarity; true for every pair that has it."""
-    differing = F.lit(0)
-    for name in BITMAP:
-        differing = differing + F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")))
+    differing = _differing(a, b)
     smaller, larger = (f(f"{a}.size", f"{b}.size") for f in (F.least, F.greatest))
     total = F.col(f"{a}.size") + F.col(f"{b}.size")
     return (100 * smaller >= percent * larger) & (100 * (total - differing) >= percent * (total + differing))
@@ -284,17 +303,20 @@ def _sharing_enough(joined: DataFrame) -> DataFrame:
 
 
 def _nearest_leaders(apart: DataFrame, percent: int) -> DataFrame:
-    """Each document with the one leader of another group that it shares most shingles with.
+    """Each document with the one leader of another group whose bitmap is most like its own.
 
-    A shingle's leader is the first document of its lowest group.
+    Every shingle draws its own leader from the members of its lowest group.  A document
+    thus meets several members of a family, as not all of them need be similar to it.
     """
-    firsts = apart.where("label = low").groupBy("shingle").agg(F.min("doc_id").alias("doc_id"))
+    drawn = F.min_by("doc_id", F.xxhash64("shingle", "doc_id"))
+    firsts = apart.where("label = low").groupBy("shingle").agg(drawn.alias("doc_id"))
     leaders = stored(apart.join(firsts, ["shingle", "doc_id"]).dropDuplicates(["shingle"]), "jaccard-leaders")
     a, b = leaders.alias("a"), apart.alias("b")
     met = a.join(
         b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & _may_link("a", "b", percent)
     )
-    return _sharing_enough(met).groupBy("b").agg(F.max_by("a", "n").alias("a")).select("a", "b")
+    distance = _differing("a", "b") / (F.col("a.size") + F.col("b.size"))
+    return met.groupBy(F.col("b.doc_id").alias("b")).agg(F.min_by("a.doc_id", distance).alias("a")).select("a", "b")
 
 
 def _all_pairs(apart: DataFrame, percent: int) -> DataFrame:
