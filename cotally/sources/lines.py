@@ -60,12 +60,12 @@ def split_document_lines(documents: DataFrame) -> DataFrame:
 def document_lines(documents: DataFrame) -> DataFrame:
     """Document lines keyed like corpus lines, distributed by ``line_id``.
 
-    ``line_id`` is a hash of ``(doc_id, line_no)``; it is only used to group the
-    terms of one line, so it need not be dense.
+    ``line_id`` is the pair ``(doc_id, line_no)``, so no two lines share one however
+    many there are.
     """
     lines = split_document_lines(documents)
     return lines.select(
-        F.xxhash64("doc_id", "line_no").alias("line_id"),
+        F.struct("doc_id", "line_no").alias("line_id"),
         F.col("doc_id").cast("string").alias("file_path"),
         "line",
     ).repartition("line_id")

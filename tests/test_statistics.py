@@ -60,6 +60,30 @@ def test_similar_sets_match_brute_force(spark):
     assert got == want
 
 
+def test_similar_sets_at_exactly_the_threshold(spark):
+    """14 common items of 25 are 56% similar, which floating-point sizes would miss."""
+    a = [f"a{i}" for i in range(11)] + [f"z{i}" for i in range(14)]
+    df = spark.createDataFrame([("a", a), ("b", a[11:])], "k string, items array<string>")
+    (found,) = S.similar_sets(df, "k", "items", 0.56).collect()
+    assert (found["shared"], found["jaccard"]) == (14, 0.56)
+    assert S.similar_sets(df, "k", "items", 0.57).isEmpty()
+
+
+def test_equal_lines_share_a_group_among_half_similar_ones(spark):
+    """Made-up lines: many lower ids share buckets with two equal lines without being near them."""
+    rnd = random.Random(5)
+    rows = []
+    for family in range(10):
+        base = [f"f{family}w{i}" for i in range(12)]
+        for i in range(20):
+            rows.append((1000 * family + i, rnd.sample(base, 7) + [f"x{family}y{i}z{j}" for j in range(5)]))
+        rows += [(1000 * family + 900, base), (1000 * family + 901, base[::-1])]
+    df = spark.createDataFrame(rows, "line_id long, terms array<string>")
+    found = {r["line_id"]: (r["group"], r["size"]) for r in S.near_duplicate_groups(df, "line_id", "terms").collect()}
+    for family in range(10):
+        assert found[1000 * family + 900] == found[1000 * family + 901]
+
+
 def test_near_duplicates_group_copies(spark):
     # Made-up lines: three near copies, one exact copy pair, and unrelated lines.
     base = "the quick brown fox jumps over the lazy dog near the river bank today".split()
