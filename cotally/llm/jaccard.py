@@ -7,8 +7,8 @@ candidates, plus the prefix it has to send, is least.  A pair is verified on its
 if it shares the smaller ``m`` of the two.
 
 Only components are asked for, so pairs inside a group that is already linked are never
-formed: identical sets count as one document, every document is first compared with the
-leader it shares most with, and then only pairs between different groups are left.
+formed: identical sets count as one document, every document is first compared with one
+leader at a time, and then only pairs between different groups are left.
 """
 
 from __future__ import annotations
