@@ -58,28 +58,27 @@ def line_length_quantiles(lines: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0
     )
 
 
-def heavy_pairs(bags: DataFrame, share: float = 0.001) -> DataFrame:
-    """``term_a, term_b``: pairs of heavy terms that share at least one line.
+#: Share of the total pair weight from which a pair counts as heavy.
+HEAVY_PAIR_SHARE = 2e-5
 
-    Only terms making up at least ``share`` of all occurrences take part, so
-    at most ``(1 / share)^2 / 2`` pairs exist whatever the corpus size.  Lines
-    are filtered to heavy terms before pairing, which also bounds the
-    per-line expansion.
-    """
-    term_n = bags.groupBy("term").agg(F.sum("c").alias("n"))
-    total = term_n.select(F.sum("n")).scalar()
-    heavy = term_n.where(F.col("n") >= F.lit(share) * total).select("term")
-    kept = bags.join(heavy, "term", "left_semi")
-    return T.term_pairs(kept).select("term_a", "term_b").distinct()
 
+def heavy_pair_counts(bags: DataFrame, share: float = HEAVY_PAIR_SHARE) -> DataFrame:
+    """``term_a, term_b, n``: every pair with at least ``share`` of the total pair weight.
 
-def heavy_pair_counts(bags: DataFrame, share: float = 0.001) -> DataFrame:
-    """``term_a, term_b, n``: exact weighted counts of the pairs of :func:`heavy_pairs`."""
-    term_n = bags.groupBy("term").agg(F.sum("c").alias("n"))
-    total = term_n.select(F.sum("n")).scalar()
-    heavy = term_n.where(F.col("n") >= F.lit(share) * total).select("term")
-    kept = bags.join(heavy, "term", "left_semi")
-    return T.cooccurrence_pairs(kept, min_count=1)
+    A term's pairs weigh at most its count times the largest count on each of its lines.
+    Terms whose bound stays below the limit are dropped before any pair is formed; the
+    pairs of the others are counted exactly.  At most ``1 / share`` pairs are returned,
+    and each pair left out weighs less than the limit.
+    """
+    c = F.col("c")
+    lines = bags.groupBy("line_id").agg(
+        F.max("c").alias("top"), F.sum("c").alias("terms"), F.sum(c * c).alias("squares")
+    )
+    total = lines.select(F.sum((F.col("terms") * F.col("terms") - F.col("squares")) / 2)).scalar()
+    bounds = bags.join(lines, "line_id").groupBy("term").agg(F.sum(c * F.col("top")).alias("bound"))
+    able = bounds.where(F.col("bound") >= share * total).select("term")
+    counts = T.cooccurrence_pairs(bags.join(able, "term", "left_semi"), min_count=1)
+    return counts.where(F.col("n") >= share * total)
 
 
 # Count-min sketch defaults: an estimate exceeds the true count by more than
@@ -139,7 +138,3 @@ def estimate_pair_counts(
         F.min(F.coalesce(F.col("n"), F.lit(0))).cast("double").alias("n_est")
     )
 
-
-def scalar(df: DataFrame) -> Column:
-    """The single value of a one-row, one-column DataFrame as a scalar column."""
-    return df.scalar()

@@ -1,11 +1,11 @@
 """Tag suggestion from association counts, and dense term vectors from co-occurrence.
 
-Tag suggestion turns the feature-tag association counts of the collection
-into a model: each (feature, tag) pair seen on at least ``min_support``
-training items gets the weight ``ln(n(f,t) * N / (n(f) * n(t)))`` (pointwise
-mutual information over items, kept when positive), and an item's score for
-a tag is the sum of the weights of its features.  Training and scoring are
-joins and grouped sums; no item is compared with every tag.
+A tag's score for an item is the highest probability that any single feature of
+the item gives it, or its share among all items if that is higher.  The
+probabilities are smoothed towards that share, so a feature seen on few items
+says little.  As the maximum over features decides, each feature's own best
+tags are all that scoring needs: an item meets ``k`` rows per feature, not
+every tag its features were ever seen with.
 
 Term vectors use random indexing (Kanerva et al. 2000; Sahlgren 2005) of the
 positive PMI matrix of term co-occurrence: every term u has a pseudo-random
@@ -21,42 +21,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.ranking import top_k_per_group
+from cotally.session import ensure_checkpoint_dir
 
 
-def association_weights(features: DataFrame, tags: DataFrame, min_support: int = 2) -> DataFrame:
-    """``feature, tag, weight`` from training items.
+#: Items that the overall shares count for against the items seen with a feature.
+SMOOTHING = 100.0
+
+
+def tag_probabilities(features: DataFrame, tags: DataFrame, k: int = 5, smoothing: float = SMOOTHING) -> DataFrame:
+    """``feature, tag, score``: the ``k`` likeliest tags of every feature.
 
     ``features`` holds distinct ``item, feature`` rows and ``tags`` distinct
-    ``item, tag`` rows; only items with at least one tag count.
+    ``item, tag`` rows; only items with at least one tag count.  Rows without a
+    feature hold the most common tags, for items whose features tell nothing.
     """
+    ensure_checkpoint_dir(tags.sparkSession)
     tagged = tags.select("item").distinct()
-    feats = features.join(tagged, "item", "left_semi")
-    n_items = tagged.select(F.count(F.lit(1))).scalar()
-    n_f = feats.groupBy("feature").agg(F.count(F.lit(1)).alias("n_f"))
-    n_t = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n_t"))
-    joint = feats.join(tags, "item").groupBy("feature", "tag").agg(
-        F.count(F.lit(1)).alias("n_ft")
-    ).where(F.col("n_ft") >= min_support)
-    w = F.ln(
-        F.col("n_ft").cast("double") * n_items.cast("double")
-        / (F.col("n_f").cast("double") * F.col("n_t").cast("double"))
-    )
-    return (
-        joint.join(n_f, "feature")
-        .join(n_t, "tag")
-        .select("feature", "tag", w.alias("weight"))
-        .where(F.col("weight") > 0)
-    )
-
-
-def suggest_tags(features: DataFrame, weights: DataFrame, k: int = 5) -> DataFrame:
-    """``item, rank, tag, score``: the ``k`` best-scoring tags of every item."""
-    scores = (
-        features.join(weights, "feature")
-        .groupBy("item", "tag")
-        .agg(F.sum("weight").alias("score"))
-    )
-    ranked = top_k_per_group(scores, ["item"], [F.col("score").desc(), F.col("tag").asc()], k)
+    items = tagged.select(F.count(F.lit(1))).scalar()
+    # Checkpointed, so that Spark can split the rows of a common tag or feature in the joins.
+    shares = tags.groupBy("tag").agg((F.count(F.lit(1)) / items).alias("share")).checkpoint()
+    seen = features.join(tagged, "item", "left_semi").groupBy("feature").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    together = features.join(tags, "item").groupBy("feature", "tag").agg(F.count(F.lit(1)).alias("both"))
+    score = (F.col("both") + smoothing * F.col("share")) / (F.col("n") + smoothing)
+    scored = together.join(shares, "tag").join(seen, "feature").select("feature", "tag", score.alias("score"))
+    order = [F.col("score").desc(), F.col("tag")]
+    common = shares.select(F.lit(None).cast("string").alias("feature"), "tag", F.col("share").alias("score"))
+    return top_k_per_group(scored, ["feature"], order, k).drop("rank").unionByName(common.orderBy(*order).limit(k))
+
+
+def suggest_tags(features: DataFrame, model: DataFrame, k: int = 5) -> DataFrame:
+    """``item, rank, tag, score``: the ``k`` best tags of every item.
+
+    ``model`` comes from :func:`tag_probabilities` with at least the same ``k``.
+    """
+    model = model.checkpoint()
+    common = model.where("feature is null").select(F.collect_list(F.struct("tag", "score"))).scalar()
+    anyway = features.select("item").distinct().withColumn("common", common).select("item", F.inline("common"))
+    told = features.join(model, "feature").select("item", "tag", "score")
+    best = told.unionByName(anyway).groupBy("item", "tag").agg(F.max("score").alias("score"))
+    ranked = top_k_per_group(best, ["item"], [F.col("score").desc(), F.col("tag")], k)
     return ranked.select("item", "rank", "tag", "score")
 
 
@@ -98,7 +101,9 @@ def term_vectors(pair_counts: DataFrame, dims: int = 64) -> DataFrame:
             )
         )
     )
-    row = cells.groupBy("t").agg(F.sum("n").alias("n_t"))
+    ensure_checkpoint_dir(pair_counts.sparkSession)
+    # Checkpointed, so that Spark can split the rows of a common term in the joins.
+    row = cells.groupBy("t").agg(F.sum("n").alias("n_t")).checkpoint()
     total = cells.select(F.sum("n")).scalar()
     col_ = row.select(F.col("t").alias("u"), F.col("n_t").alias("n_u"))
     pmi = F.ln(

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.functions.text import terms as dialect_terms
+from cotally.session import ensure_checkpoint_dir
 
 DEFAULT_MIN_COUNT = 3
 
@@ -320,7 +321,9 @@ def term_pair_pmi(bags: DataFrame, lines_with_terms: Column, min_lines: int = 3)
     df_pair = pair_statistics(bags).select("term_a", "term_b", "lines").where(
         F.col("lines") >= min_lines
     )
-    df_term = bags.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    ensure_checkpoint_dir(bags.sparkSession)
+    # Checkpointed, so that Spark can split the pairs of a common term in the joins.
+    df_term = bags.groupBy("term").agg(F.count(F.lit(1)).alias("df")).checkpoint()
     a = df_term.select(F.col("term").alias("term_a"), F.col("df").alias("df_a"))
     b = df_term.select(F.col("term").alias("term_b"), F.col("df").alias("df_b"))
     joined = df_pair.join(a, "term_a").join(b, "term_b")

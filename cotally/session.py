@@ -2,32 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session configured like the tests and timing runs use it.
-
-    The web UI stays off.  A checkpoint folder is set only when the session
-    names none (on a cluster the shared folder comes from the cluster config).
-    """
-    spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("cotally")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "16g")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
-    spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
-    return spark
+_made: list[str] = []
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -50,6 +31,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the shared checkpoint folder for one run's output."""
+    """A new folder name under the shared checkpoint folder, for one run's tables.
+
+    The folder is deleted when the driver process ends.
+    """
     base = ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/cotally-{name}-{uuid.uuid4().hex}"
+    path = f"{base.rstrip('/')}/cotally-{name}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+@atexit.register
+def _delete_scratch() -> None:
+    context = SparkContext._active_spark_context
+    if context is not None and context._jsc is not None:
+        for path in _made:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,11 +1,11 @@
-"""Counts by arrival day, and an incremental merge of daily batches into a stored table.
+"""Counts by arrival day, and an incremental merge of new days into a stored table.
 
 The stored counts table is a folder of versions ``v=<k>`` plus a ledger of
-merged batch ids (``_ledger``).  Merging a batch writes the next version as
-the old totals plus the batch's counts (a full outer merge by term) and then
-records the batch in the ledger; a batch already in the ledger is skipped,
-so rerunning a merge changes nothing.  Readers use the newest version named
-in the ledger, so a merge that dies before its ledger entry is invisible.
+merged batch ids (``_ledger``).  A merge writes the next version as the old
+totals plus the counts of all batches that are not in the ledger yet, and then
+records them there; batches already recorded are skipped, so rerunning a merge
+changes nothing.  Readers use the newest version named in the ledger, so a
+merge that dies before its ledger entry is invisible.
 """
 
 from __future__ import annotations
@@ -71,67 +71,39 @@ def read_stored_counts(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(_version_path(table, max(versions)))
 
 
-def merge_word_counts(spark: SparkSession, lines: DataFrame, batch_id: str, table: str) -> bool:
-    """Upsert the word counts of ``lines`` into ``table`` once per ``batch_id``.
+def merge_word_counts(spark: SparkSession, lines: DataFrame, table: str) -> list[str]:
+    """Add the word counts of all batches of ``lines`` that ``table`` does not hold yet.
 
-    Returns False (and changes nothing) when the batch was merged before.
-    ``lines`` must hold distinct lines (one row per ``line_id``).
+    ``lines`` has ``batch_id`` and ``line``, one row per distinct line.  However many
+    batches are pending, the table is rewritten once: old totals plus new counts, summed
+    by term.  The new version becomes visible with its ledger entries, so a merge that dies
+    half way is simply redone.  Returns the batches merged now.
     """
-    return merge_counts(spark, T.word_count(lines, "words", min_count=1), batch_id, table)
-
-
-def merge_counts(
-    spark: SparkSession,
-    counts: DataFrame,
-    batch_id: str,
-    table: str,
-    committed: dict[str, int] | None = None,
-) -> bool:
-    """Upsert a batch's ``term, n`` counts into ``table`` once per ``batch_id``.
-
-    The new version is the old totals plus the batch's counts, summed by term
-    (terms new to the table are inserted).  It becomes visible only when its
-    ledger entry is written, so a merge that dies half way is simply redone.
-    ``committed`` is the ledger as already read by a caller that merges many
-    batches in a row; it is updated in place.
-    """
-    if committed is None:
-        committed = _committed(spark, table)
-    if batch_id in committed:
-        return False
+    committed = _committed(spark, table)
+    named = lines.select("batch_id").distinct().collect()
+    pending = sorted(row["batch_id"] for row in named if row["batch_id"] not in committed)
+    if not pending:
+        return []
     latest = max(committed.values(), default=0)
-    version = latest + 1
-    batch = counts.select("term", "n")
+    merged = T.word_count(lines.where(F.col("batch_id").isin(pending)), "words", min_count=1)
     if latest:
         old = spark.read.parquet(_version_path(table, latest))
-        merged = old.unionByName(batch).groupBy("term").agg(F.sum("n").alias("n"))
-    else:
-        merged = batch
-    merged.write.mode("overwrite").parquet(_version_path(table, version))
-    entry = spark.createDataFrame([(batch_id, version)], "batch_id string, version int")
-    entry.write.mode("append").parquet(_ledger(table))
-    committed[batch_id] = version
-    return True
-
-
-def incremental_word_count_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the corpus day by day (UTC arrival day) into a stored counts table.
-
-    Each day's word counts are computed in one pass over the distinct lines
-    and staged as one partition per day, so each merge reads only its own,
-    already counted, day.  Returns the stored table after all days:
-    ``term, n`` over distinct lines.  The day list is small (one value per
-    day), so it is read on the driver.
+        merged = old.unionByName(merged).groupBy("term").agg(F.sum("n").alias("n"))
+    merged.write.mode("overwrite").parquet(_version_path(table, latest + 1))
+    entries = spark.createDataFrame([(b, latest + 1) for b in pending], "batch_id string, version int")
+    entries.coalesce(1).write.mode("append").parquet(_ledger(table))
+    return pending
+
+
+def incremental_word_count_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the days of the corpus that ``table`` does not hold yet; return all its counts.
+
+    A batch is one UTC day of arrival, so the ledger has one row per day.  Without
+    ``table`` the counts start empty in a folder that lasts as long as the process.
     """
-    base = scratch_path(spark, "word-count-merge")
-    staged = f"{base}/daily"
-    daily_word_count(spark, root).repartition("day").write.partitionBy("day").parquet(staged)
-    daily = spark.read.parquet(staged)
-    days = [r[0] for r in daily.select("day").distinct().orderBy("day").collect()]
-    table = f"{base}/counts"
-    committed = _committed(spark, table)
-    for day in days:
-        merge_counts(spark, daily.where(F.col("day") == F.lit(day)), day.isoformat(), table, committed)
+    table = table or scratch_path(spark, "word-count-merge")
+    lines = corpus.corpus_lines(spark, root)
+    merge_word_counts(spark, lines.select(utc_day("arrived_at").cast("string").alias("batch_id"), "line"), table)
     return read_stored_counts(spark, table)
 
 

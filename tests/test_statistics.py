@@ -13,7 +13,7 @@ from cotally.operators import graph as G
 from cotally.operators import similarity as S
 from cotally.operators import suggest as SG
 from cotally.operators import terms as T
-from cotally.plans import corpus
+from cotally.plans import corpus, statistics
 
 
 def union_find(edges):
@@ -84,6 +84,17 @@ def test_equal_lines_share_a_group_among_half_similar_ones(spark):
         assert found[1000 * family + 900] == found[1000 * family + 901]
 
 
+def test_near_lines_meet_after_unlike_leaders(spark):
+    """Made-up lines: two near copies share buckets with many half-similar lines of lower id."""
+    rnd = random.Random(6)
+    base = [f"w{i}" for i in range(40)]
+    rows = [(i, rnd.sample(base, 24) + [f"x{i}y{j}" for j in range(8)]) for i in range(60)]
+    rows += [(900, base), (901, base[:-1] + ["other"])]
+    df = spark.createDataFrame(rows, "line_id long, terms array<string>")
+    found = {r["line_id"]: r["group"] for r in S.near_duplicate_groups(df, "line_id", "terms").collect()}
+    assert found[900] == found[901]
+
+
 def test_near_duplicates_group_copies(spark):
     # Made-up lines: three near copies, one exact copy pair, and unrelated lines.
     base = "the quick brown fox jumps over the lazy dog near the river bank today".split()
@@ -139,16 +150,26 @@ def test_tag_suggestion_held_out(spark):
         item = f"img{i:03d}"
         feats += [(item, f"f{k}"), (item, f"f{k}b")] + [(item, f"n{rnd.randrange(50)}")]
         tags += [(item, f"t{k}"), (item, f"z{rnd.randrange(9)}")]
+    feats.append(("stranger", "never seen"))
     f = spark.createDataFrame(feats, "item string, feature string").distinct()
     t = spark.createDataFrame(tags, "item string, tag string").distinct()
-    test_items = f.select("item").distinct().where(F.xxhash64("item") % 5 == 0)
+    test_items = f.select("item").distinct().where("xxhash64(item) % 5 = 0 or item = 'stranger'")
     train_t = t.join(test_items, "item", "left_anti")
     test_t = t.join(test_items, "item", "left_semi")
-    weights = SG.association_weights(f, train_t)
-    top1 = SG.suggest_tags(f.join(test_items, "item", "left_semi"), weights, k=1)
-    model = SG.precision_at_k(top1, test_t)
-    baseline = SG.popular_tags_precision(train_t, test_t, k=1)
-    assert model > 0.9 and model > baseline
+    model = SG.tag_probabilities(f, train_t, k=1)
+    top1 = SG.suggest_tags(f.join(test_items, "item", "left_semi"), model, k=1).checkpoint()
+    assert top1.count() == test_items.count()
+    precision = SG.precision_at_k(top1.where("item != 'stranger'"), test_t)
+    assert precision > 0.9 and precision > SG.popular_tags_precision(train_t, test_t, k=1)
+
+
+def test_every_image_gets_tags_at_least_as_good_as_the_common_ones(spark, sf01):
+    tags = statistics.image_tags(spark, sf01).checkpoint()
+    found = statistics.tag_prediction_from_exif(spark, sf01).withColumnRenamed("path", "item").checkpoint()
+    images = statistics.exif_features(spark, sf01).select("item").distinct()
+    assert found.count() == 5 * images.count()
+    known = found.join(tags.select("item").distinct(), "item", "left_semi")
+    assert SG.precision_at_k(known, tags) >= 0.118
 
 
 def test_term_vectors_reflect_shared_contexts(spark):
@@ -204,17 +225,13 @@ def test_pair_sketch_never_underestimates_and_stays_within_bound(spark):
     assert len(over) <= max(1, int(0.05 * len(exact)))
 
 
-def test_approx_pair_counts_cover_heavy_pairs(spark, sf001):
-    from cotally.plans import statistics
-
-    got = {
-        (r["term_a"], r["term_b"]): r["n_est"]
-        for r in statistics.approx_pair_counts(spark, sf001).collect()
-    }
-    bags = T.term_bags(corpus.corpus_lines(spark, sf001), "cooccurrence")
-    exact = {
-        (r["term_a"], r["term_b"]): r["n"] for r in A.heavy_pair_counts(bags, 0.001).collect()
-    }
-    total = T.cooccurrence_pairs(bags, min_count=1).agg(F.sum("n")).first()[0]
-    assert set(got) == set(exact)
-    assert all(exact[k] <= got[k] <= exact[k] + A.PAIR_SKETCH_EPSILON * total for k in exact)
+def test_heavy_pairs_are_complete_and_exact(spark, sf001):
+    """Also pairs of a rare term, which only repeats on one line make heavy."""
+    made_up = spark.createDataFrame([(-1, "zig " * 40 + "zag " * 30)], "line_id long, line string")
+    lines = corpus.corpus_lines(spark, sf001).select("line_id", "line").unionByName(made_up)
+    bags = T.term_bags(lines, "cooccurrence").checkpoint()
+    exact = {(r["term_a"], r["term_b"]): r["n"] for r in T.cooccurrence_pairs(bags, min_count=1).collect()}
+    least = 1e-4 * sum(exact.values())
+    got = {(r["term_a"], r["term_b"]): r["n"] for r in A.heavy_pair_counts(bags, 1e-4).collect()}
+    assert got[("zag", "zig")] == 1200
+    assert got == {pair: n for pair, n in exact.items() if n >= least}

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cotally.operators import terms as T
+from cotally.plans import corpus
 from cotally.streaming import batches, counts
 
 LINE_SCHEMA = "line_id long, file_path string, line_no int, line string, arrived_at timestamp"
@@ -76,16 +77,23 @@ def test_exif_stream_pairs_partners_in_either_order(spark, scratch):
     assert got == {("-Make", "A", "sky"): 3}
 
 
-def test_merge_is_idempotent(spark, scratch):
-    lines = spark.createDataFrame(
-        [(1, "a b a"), (2, "b")], "line_id long, line string"
-    )
+def test_merge_adds_pending_days_once(spark, scratch):
+    lines = spark.createDataFrame([("d1", "a b a"), ("d2", "b"), ("d3", "c")], "batch_id string, line string")
     table = str(scratch / "stored")
-    assert batches.merge_word_counts(spark, lines.where("line_id = 1"), "d1", table)
-    assert batches.merge_word_counts(spark, lines.where("line_id = 2"), "d2", table)
-    assert not batches.merge_word_counts(spark, lines.where("line_id = 2"), "d2", table)
+    assert batches.merge_word_counts(spark, lines.where("batch_id = 'd1'"), table) == ["d1"]
+    assert batches.merge_word_counts(spark, lines, table) == ["d2", "d3"]
+    assert batches.merge_word_counts(spark, lines, table) == []
     got = {r["term"]: r["n"] for r in batches.read_stored_counts(spark, table).collect()}
-    assert got == {"a": 2, "b": 2}
+    assert got == {"a": 2, "b": 2, "c": 1}
+    # All days pending at once cost one version of the table.
+    assert {r["version"] for r in batches.merged_batches(spark, table).collect()} == {1, 2}
+
+
+def test_merged_corpus_equals_its_word_count(spark, sf001, scratch):
+    table = str(scratch / "stored")
+    want = sorted(T.word_count(corpus.corpus_lines(spark, sf001), min_count=1).collect())
+    for _ in range(2):
+        assert sorted(batches.incremental_word_count_merge(spark, sf001, table).collect()) == want
 
 
 def test_utc_day_ignores_session_time_zone(spark):
