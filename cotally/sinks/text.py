@@ -54,24 +54,29 @@ def _check_output(spark: SparkSession, out: str, inputs: list[str]) -> None:
             raise ValueError(f"output {out!r} overlaps input {name!r}")
 
 
-def write_text_lines(df: DataFrame, out: str, line: Column | str, order: list, inputs: list[str] = ()) -> None:
+def write_text_lines(
+    df: DataFrame, out: str, line: Column | str, order: list, inputs: list[str] = (), single_file: bool = False
+) -> None:
     """Replace ``out`` with the text lines ``line`` in the global order ``order``.
 
     Part files are written in range order, so reading them in name order gives
-    the sorted text.  ``out`` may not overlap any of ``inputs``.
+    the sorted text.  ``single_file`` sorts and writes all lines in one task.
+    ``out`` may not overlap any of ``inputs``.
     """
     _check_output(df.sparkSession, out, list(inputs))
     text = F.col(line) if isinstance(line, str) else line
-    df.orderBy(*order).select(text.alias("value")).write.mode("overwrite").text(out)
+    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
+    ordered.select(text.alias("value")).write.mode("overwrite").text(out)
 
 
-def write_kv_text(df: DataFrame, out: str, key: Column, value: Column | str, inputs: list[str] = ()) -> None:
+def write_kv_text(
+    df: DataFrame, out: str, key: Column, value: Column | str, inputs: list[str] = (), single_file: bool = False
+) -> None:
     """Replace ``out`` with ``key<TAB>value`` lines sorted by key."""
     v = F.col(value) if isinstance(value, str) else value
     keyed = df.select(key.alias("_key"), v.cast("string").alias("_value"))
-    write_text_lines(
-        keyed, out, F.concat(F.col("_key"), F.lit("\t"), F.col("_value")), [F.col("_key")], inputs
-    )
+    line = F.concat(F.col("_key"), F.lit("\t"), F.col("_value"))
+    write_text_lines(keyed, out, line, [F.col("_key")], inputs, single_file)
 
 
 def packed_file_text(text: Column | str) -> Column:
