@@ -120,3 +120,13 @@ def test_late_rows_count_once_from_a_folder_of_part_files(spark, scratch):
         counts.word_count_stream(counts.table_stream(spark, root, "text_lines", 1), state, table)
     found = {r.term: r.n for r in counts.read_counts(spark, table, ["term"]).collect()}
     assert found == {"dusk": 2, "dawn": 1}
+
+
+def test_late_lines_count_in_pairs(spark, scratch):
+    """Two lines of one pair, the second two months older; its repeated delivery adds nothing."""
+    root, state, table = str(scratch / "tables"), str(scratch / "state"), str(scratch / "counts")
+    new, old = (1, "a", 1, "dusk dawn", dt.datetime(2026, 3, 1)), (2, "a", 2, "dawn dusk dusk", dt.datetime(2026, 1, 1))
+    for rows in ([new], [old, new], [old]):
+        spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(f"{root}/text_lines.parquet")
+        counts.pair_count_stream(counts.table_stream(spark, root, "text_lines"), state, table)
+    assert [tuple(r) for r in counts.read_counts(spark, table, ["term_a", "term_b"]).collect()] == [("dawn", "dusk", 3)]
