@@ -8,8 +8,6 @@ them; only piece lengths are shuffled.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -19,12 +17,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.llm.storage import corpus, discard, stored
+from cotally.llm.byte_pairs import default_ranks, encoder
+from cotally.llm.storage import corpus, stored
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-RANKS_FILE = "byte_bpe_50k.tiktoken"
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Items that one task packs; their lengths and places take a few megabytes.
 ITEMS_PER_TASK = 50_000
@@ -32,37 +29,22 @@ ITEMS_PER_TASK = 50_000
 PIECES = "item bigint, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLACES = "item bigint, bin bigint, offset bigint, fill bigint"
 
-_encodings: dict[str, object] = {}
-
-
-def encoding(ranks_path: str):
-    """The byte-pair encoding of a rank file, loaded once per process."""
-    if ranks_path not in _encodings:
-        import tiktoken
-
-        with open(ranks_path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encodings[ranks_path] = tiktoken.Encoding(
-            "byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
-    return _encodings[ranks_path]
-
 
 def cut_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize each text, add the end-of-text id, and cut what exceeds one sequence.
 
-    All pieces but the first have ``capacity`` ids.  A special token's name in a text is
-    ordinary text.
+    All pieces but the first have ``capacity`` ids.  An added token's name in a text becomes
+    that token.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_path).encode_ordinary
+        encode = encoder(ranks_path)
         task = TaskContext.get().partitionId() << 36
         made = 0
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text), END_OF_TEXT], "<u4")
+                ids = np.append(encode(text), END_OF_TEXT).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):
@@ -131,7 +113,7 @@ def pack_sequences(
     Null and empty texts still give one piece that holds the end-of-text id.  An empty
     table gives no rows; repeated rows are packed each on its own.
     """
-    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    ranks_path = ranks_path or default_ranks()
     pieces = stored(cut_pieces(corpus(docs), ranks_path, capacity), "packing-pieces")
     items, count, level = pieces.select("item", "length"), pieces.count(), 0
     placed = pieces.select("item", F.col("item").alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))

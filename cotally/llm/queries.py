@@ -6,8 +6,10 @@ Every function takes ``(spark, tables_folder)`` and reads whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cotally.llm import decontaminate, language, toxicity
+from cotally.llm.byte_pairs import decode_texts, encode_texts
 from cotally.llm.exact_dedup import group_exact_copies
 from cotally.llm.jaccard import link_similar
 from cotally.llm.license_scan import scan_licenses
@@ -72,3 +74,14 @@ def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without 100-byte strings that occur earlier."""
     kept = remove_repeated_bytes(read_table(spark, tables, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def encoded_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    decoded = decode_texts(encode_texts(read_table(spark, tables, "documents")))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
