@@ -78,3 +78,19 @@ def descriptor_file(kind: str, shard: Column | str) -> Column:
     return F.concat(
         F.lit(f"{kind}_descriptors/{kind}"), _col(shard).cast("string"), F.lit(".txt")
     )
+
+
+def _image_key(path: Column | str, folder: str, group: int) -> Column:
+    return F.regexp_extract(_col(path), rf"^{folder}/([1-9][0-9]*)/{folder}([0-9]+)\.txt\z", group)
+
+
+def image_shard(path: Column | str, folder: str) -> Column:
+    """d of ``<folder>/<d>/<folder><d-1><N>.txt``, or null for other paths."""
+    return F.when(image_number(path, folder).isNotNull(), _image_key(path, folder, 1).try_cast("int"))
+
+
+def image_number(path: Column | str, folder: str) -> Column:
+    """N of ``<folder>/<d>/<folder><d-1><N>.txt``, or null for other paths."""
+    before = (_image_key(path, folder, 1).try_cast("int") - 1).cast("string")
+    digits = _image_key(path, folder, 2)
+    return F.when(digits.startswith(before), F.substring(digits, F.length(before) + 1, F.length(digits)).try_cast("bigint"))

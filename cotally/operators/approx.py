@@ -58,29 +58,6 @@ def line_length_quantiles(lines: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0
     )
 
 
-#: Share of the total pair weight from which a pair counts as heavy.
-HEAVY_PAIR_SHARE = 2e-5
-
-
-def heavy_pair_counts(bags: DataFrame, share: float = HEAVY_PAIR_SHARE) -> DataFrame:
-    """``term_a, term_b, n``: every pair with at least ``share`` of the total pair weight.
-
-    A term's pairs weigh at most its count times the largest count on each of its lines.
-    Terms whose bound stays below the limit are dropped before any pair is formed; the
-    pairs of the others are counted exactly.  At most ``1 / share`` pairs are returned,
-    and each pair left out weighs less than the limit.
-    """
-    c = F.col("c")
-    lines = bags.groupBy("line_id").agg(
-        F.max("c").alias("top"), F.sum("c").alias("terms"), F.sum(c * c).alias("squares")
-    )
-    total = lines.select(F.sum((F.col("terms") * F.col("terms") - F.col("squares")) / 2)).scalar()
-    bounds = bags.join(lines, "line_id").groupBy("term").agg(F.sum(c * F.col("top")).alias("bound"))
-    able = bounds.where(F.col("bound") >= share * total).select("term")
-    counts = T.cooccurrence_pairs(bags.join(able, "term", "left_semi"), min_count=1)
-    return counts.where(F.col("n") >= share * total)
-
-
 # Count-min sketch defaults: an estimate exceeds the true count by more than
 # EPSILON times the total pair weight with probability at most DELTA.
 PAIR_SKETCH_EPSILON = 1e-4

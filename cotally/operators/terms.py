@@ -103,20 +103,16 @@ def _spread_partitions(df: DataFrame) -> int:
     return n
 
 
-def term_pairs(bags: DataFrame, block: int = PAIR_BLOCK, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``line_id, *keep, term_a, term_b, c_a, c_b``: every two different terms of a line.
-
-    ``term_a < term_b`` in byte order.  There is no distance limit; a line with
-    D distinct terms gives D * (D - 1) / 2 rows.
+def pair_blocks(bags: DataFrame, block: int = PAIR_BLOCK, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``line_id, *keep, i, j, block_i, block_j``: the work of pairing each line's terms.
 
     A few very long lines can hold most of a corpus's pairs, so the expansion
     is not left to the task that holds the line.  Each line's sorted bag is
     cut into blocks of ``block`` entries and every pair of blocks ``i <= j``
-    becomes one row; those rows are hash-distributed on ``(line_id, i, j)``
-    and only then expanded.  The shuffle carries about D * D / block entries
-    per line instead of D * D / 2 pairs, and one line's pairs are generated
-    by many tasks.  ``keep`` names columns of ``bags`` that depend only on the
-    line (such as ``file_path``); they ride along.
+    becomes one row; ``block_j`` is null where a block meets itself.  The rows
+    are hash-distributed on ``(line_id, i, j)``.  This shuffle carries about
+    D * D / block entries per line of D terms instead of D * D / 2 pairs, and
+    one line's pairs are generated by many tasks.
     """
     lists = bag_lists(bags, keep)
     n_blocks = F.ceil(F.size("bag") / F.lit(block)).cast("int")
@@ -142,9 +138,18 @@ def term_pairs(bags: DataFrame, block: int = PAIR_BLOCK, keep: tuple[str, ...] =
         "block_i",
         F.when(F.col("offset") > 0, F.col("block_j")).alias("block_j"),
     )
-    spread = tasks.repartition(
-        _spread_partitions(lists), "line_id", "i", "j"
-    )
+    return tasks.repartition(_spread_partitions(lists), "line_id", "i", "j")
+
+
+def term_pairs(bags: DataFrame, block: int = PAIR_BLOCK, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``line_id, *keep, term_a, term_b, c_a, c_b``: every two different terms of a line.
+
+    ``term_a < term_b`` in byte order.  There is no distance limit; a line with
+    D distinct terms gives D * (D - 1) / 2 rows, spread by :func:`pair_blocks`.
+    ``keep`` names columns of ``bags`` that depend only on the line (such as
+    ``file_path``); they ride along.
+    """
+    spread = pair_blocks(bags, block, keep)
     left = spread.select(
         "line_id", *keep, "block_i", "block_j", F.posexplode("block_i").alias("p", "a")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotally.functions.text import cooccurrence_terms
+from cotally.operators import keywords as K
 from cotally.operators import quality as Q
 from cotally.operators import ranking as R
 from cotally.operators import terms as T
@@ -331,3 +332,21 @@ SELECT line, count(*)::BIGINT AS lines, count(DISTINCT file_path)::BIGINT AS fil
 FROM lines WHERE regexp_matches(line, '[^\\x01-\\x20]')
 GROUP BY line HAVING count(*) >= 2
 """
+
+
+def file_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` terms that set each corpus file apart: ``file_path, rank, term, n, score``."""
+    return K.file_keywords(T.word_count_per_file(corpus_lines(spark, root), "words"), k)
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH {_LINES_SQL}, {_WORDS_SQL},
+c AS (SELECT file_path, term, count(*) AS n FROM words GROUP BY ALL),
+t AS (SELECT *, sum(n) OVER (PARTITION BY term) - n AS m, sum(n) OVER (PARTITION BY file_path) AS f,
+             sum(n) OVER () AS total FROM c),
+e AS (SELECT *, f * (n + m) / total AS e, (total - f) * (n + m) / total AS g FROM t WHERE f < total),
+s AS (SELECT file_path, term, n, 2 * (n * ln(n / e) + CASE WHEN m = 0 THEN 0 ELSE m * ln(m / g) END) AS score
+      FROM e WHERE n > e),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY score DESC, term) AS rank FROM s)
+SELECT file_path, rank::INTEGER AS rank, term, n::BIGINT AS n, score FROM r WHERE rank <= 10
+"""

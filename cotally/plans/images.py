@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotally.operators import catalogue as C
+from cotally.operators import correlation as CR
 from cotally.operators import exif as X
 from cotally.operators import features as FT
 from cotally.operators import quality as Q
 from cotally.operators import ranking as R
 from cotally.operators import tags as TG
+from cotally.session import scratch_path
+from cotally.sinks.versions import current_table, replace_tables
 from cotally.sources.images import (
     invalid_tag_file_names as _invalid_names,
     parse_tag_files,
@@ -472,3 +476,84 @@ UNION ALL
 SELECT e.path, 'no_tags' AS kind, 'missing' AS reason
 FROM exif_dumps e WHERE replace(e.path, 'exif', 'tags') NOT IN (SELECT path FROM tag_files)
 """
+
+
+# --- catalogue and correlations -----------------------------------------------------
+
+
+def image_catalogue(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One row per image with its tags, EXIF attributes and vectors.
+
+    Replaces the tables ``images`` and ``quarantine`` of ``folder`` in one step and returns
+    the first (see :func:`cotally.sinks.versions.current_table`).  Without ``folder`` they
+    last as long as the process.
+    """
+    sources = _tag_files(spark, root), _dumps(spark, root), _descriptors(spark, root)
+    folder = folder or scratch_path(spark, "image-catalogue")
+    replace_tables(spark, folder, {"images": C.image_catalogue(*sources), "quarantine": C.image_quarantine(*sources)})
+    return current_table(spark, folder, "images")
+
+
+def _named_sql(table: str, folder: str, listed: str) -> str:
+    """The first file of each image that a path of ``folder`` names, with what it lists."""
+    return f"""
+  SELECT shard, number, arg_min({listed}, path) AS listed FROM (
+    SELECT *, regexp_extract(path, '^{folder}/([1-9][0-9]*)/', 1)::INTEGER AS shard,
+           TRY_CAST(substr(regexp_extract(path, '/{folder}([0-9]+)[.]txt$', 1),
+             1 + length((regexp_extract(path, '^{folder}/([1-9][0-9]*)/', 1)::INTEGER - 1)::VARCHAR)) AS BIGINT) AS number
+    FROM {table}
+    WHERE regexp_full_match(path, '{folder}/[1-9][0-9]*/{folder}[0-9]+[.]txt')
+      AND starts_with(path, concat('{folder}/', regexp_extract(path, '^{folder}/([0-9]+)/', 1), '/{folder}',
+                                   regexp_extract(path, '^{folder}/([0-9]+)/', 1)::INTEGER - 1)))
+  WHERE number IS NOT NULL GROUP BY ALL"""
+
+
+IMAGE_CATALOGUE_SQL = f"""
+WITH {_DESC_SQL}, {_ATTRS_SQL},
+listed AS (SELECT e.path, coalesce(list({{'name': a.name, 'value': a.value}} ORDER BY a.pos) FILTER (a.pos IS NOT NULL), [])
+             AS attributes FROM exif_dumps e LEFT JOIN attrs a ON a.path = e.path GROUP BY e.path),
+t AS ({_named_sql('tag_files', 'tags', _TRIMMED_TAGS)}),
+e AS ({_named_sql('listed', 'exif', 'attributes')}),
+ht AS (SELECT shard, line_no::BIGINT AS number, features FROM vec WHERE kind = 'ht' AND line_no > 0),
+eh AS (SELECT shard, line_no::BIGINT AS number, features FROM vec WHERE kind = 'eh' AND line_no > 0)
+SELECT shard, number, t.listed AS tags, e.listed AS attributes, ht.features AS ht, eh.features AS eh
+FROM t FULL JOIN e USING (shard, number) FULL JOIN ht USING (shard, number) FULL JOIN eh USING (shard, number)
+"""
+
+
+def tag_feature_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each feature value with the presence of each tag: ``tag, pos, images, r``."""
+    return CR.tag_feature_correlation(image_vectors(spark, root))
+
+
+TAG_FEATURE_CORRELATION_SQL = f"""
+{_JOINED_SQL},
+x AS (SELECT path, pos::INTEGER AS pos, features[pos] AS x FROM joined, range(1, len(features) + 1) r(pos)),
+m AS (SELECT *, x - avg(x) OVER (PARTITION BY pos) AS c FROM x),
+a AS (SELECT pos, count(*) AS n, sum(c) AS s, sum(c * c) AS q, min(x) = max(x) AS same FROM m GROUP BY pos),
+t AS (SELECT DISTINCT path, unnest(tags) AS tag FROM joined),
+k AS (SELECT tag, pos, count(*) AS images, sum(c) AS c FROM t JOIN m USING (path) GROUP BY ALL HAVING count(*) >= 3)
+SELECT tag, pos, images::BIGINT AS images,
+       CASE WHEN NOT same AND images < n
+            THEN (c - images * s / n) / sqrt((q - s * s / n) * images * (n - images) / n) END AS r
+FROM k JOIN a USING (pos)
+"""
+
+
+def exif_tag_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of EXIF attributes with tags: ``name, value, tag, images, phi``."""
+    return CR.exif_tag_correlation(companion_tags(spark, root))
+
+
+EXIF_TAG_CORRELATION_SQL = f"""
+WITH {_ATTRS_SQL}, {_COMPANION_SQL},
+tg AS (SELECT DISTINCT path, unnest(tags) AS tag FROM comp),
+ia AS (SELECT DISTINCT path, name, value FROM attrs WHERE path IN (SELECT path FROM comp)),
+a AS (SELECT name, value, count(*)::DOUBLE AS a FROM ia GROUP BY ALL),
+t AS (SELECT tag, count(*)::DOUBLE AS t FROM tg GROUP BY ALL),
+b AS (SELECT name, value, tag, count(*) AS images FROM ia JOIN tg USING (path) GROUP BY ALL HAVING count(*) >= 3),
+n AS (SELECT count(*)::DOUBLE AS n FROM comp)
+SELECT name, value, tag, images::BIGINT AS images,
+       CASE WHEN a < n AND t < n THEN (n * images - a * t) / sqrt(a * (n - a) * t * (n - t)) END AS phi
+FROM b JOIN a USING (name, value) JOIN t USING (tag), n
+"""

@@ -6,7 +6,7 @@ import atexit
 import uuid
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _made: list[str] = []
 
@@ -41,6 +41,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    What follows starts from files: a lost executor costs its running tasks only, and Spark
+    knows the table's size when it plans a join.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @atexit.register
 def _delete_scratch() -> None:
     context = SparkContext._active_spark_context

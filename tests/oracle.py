@@ -6,8 +6,9 @@ import datetime as dt
 
 import duckdb
 import pandas as pd
+from pyspark.sql import Row
 
-TABLES = ("text_lines", "tag_files", "descriptor_lines", "exif_dumps", "documents", "embeddings", "part")
+TABLES = ("text_lines", "tag_files", "descriptor_lines", "exif_dumps", "documents", "embeddings", "part", "benchmark")
 
 
 def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
@@ -19,8 +20,10 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
 
 
 def _cell(v):
-    if v is None or (isinstance(v, float) and v != v):
+    if v is None or v is pd.NA or (isinstance(v, float) and v != v):
         return "<null>"
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dict):
         return repr(sorted(v.items()))
     if isinstance(v, float):
@@ -39,7 +42,7 @@ def _cell(v):
         items = list(v)
     except TypeError:
         return str(v)
-    if items and isinstance(items[0], tuple) and len(items[0]) == 2:
+    if items and type(items[0]) is tuple and len(items[0]) == 2:
         return repr(sorted(items))
     return repr([_cell(x) if not isinstance(x, str) else x for x in items])
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cotally.functions.text import cooccurrence_terms
 from cotally.operators import approx as A
+from cotally.operators import centrality as CE
+from cotally.operators import correlation as CR
 from cotally.operators import graph as G
+from cotally.operators import pair_summary as PS
 from cotally.operators import similarity as S
 from cotally.operators import suggest as SG
 from cotally.operators import terms as T
@@ -225,13 +231,89 @@ def test_pair_sketch_never_underestimates_and_stays_within_bound(spark):
     assert len(over) <= max(1, int(0.05 * len(exact)))
 
 
-def test_heavy_pairs_are_complete_and_exact(spark, sf001):
-    """Also pairs of a rare term, which only repeats on one line make heavy."""
-    made_up = spark.createDataFrame([(-1, "zig " * 40 + "zag " * 30)], "line_id long, line string")
-    lines = corpus.corpus_lines(spark, sf001).select("line_id", "line").unionByName(made_up)
-    bags = T.term_bags(lines, "cooccurrence").checkpoint()
-    exact = {(r["term_a"], r["term_b"]): r["n"] for r in T.cooccurrence_pairs(bags, min_count=1).collect()}
-    least = 1e-4 * sum(exact.values())
-    got = {(r["term_a"], r["term_b"]): r["n"] for r in A.heavy_pair_counts(bags, 1e-4).collect()}
-    assert got[("zag", "zig")] == 1200
-    assert got == {pair: n for pair, n in exact.items() if n >= least}
+def pair_weights(lines):
+    weights = {}
+    for line in lines:
+        bag = sorted(collections.Counter(line.split()).items())
+        for (a, c), (b, d) in itertools.combinations(bag, 2):
+            weights[a, b] = weights.get((a, b), 0) + c * d
+    return weights
+
+
+def test_pair_summary_bounds_hold_and_its_size_does_not_grow(spark):
+    """Made-up lines: some pairs recur, and ten times more lines only bring new rare pairs."""
+    rnd = random.Random(9)
+    sizes = []
+    for rare in (300, 3000):
+        lines = [f"zig zag w{rnd.randrange(20)} w{rnd.randrange(20)} w{rnd.randrange(20)}" for _ in range(300)]
+        lines += ["zig " * 40 + "zag " * 30, "", "alone"] + [f"r{i}a r{i}b r{i}c r{i}d" for i in range(rare)]
+        df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").repartition(4)
+        error = 0.005
+        summary = PS.summarize_pairs(T.term_bags(df, "cooccurrence"), error).cache()
+        exact = pair_weights(lines)
+        total = sum(exact.values())
+        assert summary.where("term_a is null").first()["n"] == total
+        wanted = spark.createDataFrame(list(exact), "term_a string, term_b string")
+        for row in PS.estimated_counts(summary, wanted).collect():
+            assert 0 <= exact[row.term_a, row.term_b] - row.n_est <= error * total
+        heavy = {(row.term_a, row.term_b) for row in PS.heavy_pairs(summary, 2 * error, error).collect()}
+        assert {p for p, n in exact.items() if n >= 2 * error * total} <= heavy
+        assert heavy <= {p for p, n in exact.items() if n >= error * total} and ("zag", "zig") in heavy
+        sizes.append(summary.count())
+    assert max(sizes) <= 2 / error and sizes[1] <= sizes[0]
+    assert PS.heavy_pairs(PS.summarize_pairs(T.term_bags(df.limit(0), "cooccurrence"))).count() == 0
+
+
+def test_counters_stay_few_while_pairs_are_added():
+    """Made-up terms: one pair in three is always the same, the others never come again."""
+    counters = PS.PairCounters(50)
+    for i in range(200):
+        names = pa.array(["a", f"x{i}", f"y{i}", "b"])
+        a, x, y, b = counters.number(names)
+        counters.add(np.array([a, x, x]), np.array([b, y, b]), np.array([1, 1, 1]))
+        counters.settle(20)
+        assert len(counters.keys) <= 50 and len(counters.names) <= 150
+    counters.settle()
+    best = counters.keys[counters.counts.argmax()]
+    assert (counters.names[best >> 32], counters.names[best & 0xFFFFFFFF]) == ("a", "b")
+    assert counters.total == 600 and 200 - 600 / 51 <= counters.counts.max() <= 200
+
+
+def test_centrality_matches_a_dense_solution(spark):
+    """Made-up pairs: a hub, a chain and a network apart from both."""
+    rnd = random.Random(12)
+    pairs = {("hub", f"n{i:03d}"): i % 7 + 3 for i in range(120)}
+    pairs |= {(f"n{i:03d}", f"n{i + 1:03d}"): 5 for i in range(119)}
+    pairs |= {(f"x{i}", f"x{j}"): rnd.randrange(3, 5000) for i, j in itertools.combinations(range(9), 2)}
+    names = sorted({name for pair in pairs for name in pair})
+    weight = np.zeros((len(names), len(names)))
+    for (a, b), n in pairs.items():
+        weight[names.index(a), names.index(b)] = weight[names.index(b), names.index(a)] = n
+    size = len(names)
+    want = np.linalg.solve(np.eye(size) - 0.85 * weight / weight.sum(axis=0), np.full(size, 0.15 / size))
+    df = spark.createDataFrame([(a, b, n) for (a, b), n in pairs.items()], "term_a string, term_b string, n long")
+    got = {row.term: row.score for row in CE.term_centrality(df).collect()}
+    assert sorted(got) == names and abs(sum(got.values()) - 1) < 1e-9
+    assert max(abs(got[name] / score - 1) for name, score in zip(names, want)) < 1e-3
+    assert CE.term_centrality(df.limit(0)).count() == 0
+
+
+def test_feature_correlation_matches_dense_pearson_despite_an_offset(spark):
+    """Made-up images: vectors of different lengths, with a huge common offset."""
+    rnd = random.Random(13)
+    images = []
+    for i in range(60):
+        tags = rnd.choices(["sea", "sun", "", "fog"], k=rnd.randrange(5))
+        features = [1e9 + rnd.random() + ("sea" in tags), float(i), 7.0][: rnd.randrange(1, 4)]
+        images.append((f"i{i}", tags + ["all"], features))
+    df = spark.createDataFrame(images, "path string, tags array<string>, features array<double>")
+    rows = CR.tag_feature_correlation(df).collect()
+    assert {row.tag for row in rows} == {"sea", "sun", "", "fog", "all"}
+    for row in rows:
+        reach = [(f[row.pos - 1], row.tag in tags) for _, tags, f in images if len(f) >= row.pos]
+        x, present = np.array(reach, float).T
+        assert row.images == present.sum()
+        if row.pos == 3 or row.tag == "all":
+            assert row.r is None
+        else:
+            assert abs(row.r - np.corrcoef(x - 1e9 * (row.pos == 1), present)[0, 1]) < 1e-6
