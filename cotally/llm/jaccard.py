@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from cotally.llm.components import connected
 from cotally.llm.grams import LOWER_CASE, sliced, text_bytes, windows_hashed, words_of
-from cotally.llm.storage import corpus, discard, stored
+from cotally.llm.storage import corpus, discard, released_shuffles, stored
 
-#: Shingle counters that estimate how many documents hold a shingle: a fixed megabyte.
-COUNTERS = 1 << 18
-COUNTER_BLOCKS = 64
+#: Places of the table that tells which shingles are common: four megabytes, however many
+#: shingles there are.  Shingles that share a place count as the more common one.
+PLACES = 1 << 22
+#: Documents from which on a shingle is put behind the rare ones.
+COMMON = 4
 #: The most shared prefix shingles a document may ask for.
 MOST_MATCHES = 6
 #: Pairs for each prefix shingle that are few enough to form them all at once.
@@ -38,8 +40,7 @@ BITMAP = tuple(f"bits_{i}" for i in range(8))
 BITS = 64 * len(BITMAP)
 
 SETS = (
-    "doc_id bigint, size bigint, sum bigint, parity bigint, block int, counts binary, "
-    + ", ".join(f"{name} bigint" for name in BITMAP)
+    "doc_id bigint, size bigint, sum bigint, parity bigint, " + ", ".join(f"{name} bigint" for name in BITMAP)
 )
 PREFIXES = "shingle bigint, doc_id bigint, size int, matches int"
 
@@ -56,25 +57,18 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def summarized(texts: DataFrame, words: int) -> DataFrame:
-    """Per document its set's size and two checksums, and per task its shingle counters."""
+    """Per document its set's size, two checksums and the bitmap."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
         for batch in sliced(batches):
-            rows, all_sets, bitmaps = [], [], []
+            rows, bitmaps = [], []
             for found in shingle_sets(batch.column("text"), words):
                 rows.append((len(found), found.sum(dtype=np.uint64), np.bitwise_xor.reduce(found)))
-                all_sets.append(found)
                 odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % BITS, minlength=BITS) & 1
                 bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-            slots = (np.concatenate(all_sets) % np.uint64(COUNTERS)).astype(np.int64)
-            counts += np.bincount(slots, minlength=COUNTERS).astype(np.uint32)
             size, total, parity = np.ascontiguousarray(np.array(rows, np.uint64).T).view(np.int64)
             bits = dict(zip(BITMAP, np.array(bitmaps).T))
             yield _rows(SETS, doc_id=batch.column("doc_id"), size=size, sum=total, parity=parity, **bits)
-        if counts.any():
-            parts = [part.tobytes() for part in counts.reshape(COUNTER_BLOCKS, -1)]
-            yield _rows(SETS, block=pa.array(range(COUNTER_BLOCKS), pa.int32()), counts=pa.array(parts, pa.binary()))
 
     return texts.mapInArrow(summarize, SETS)
 
@@ -88,24 +82,30 @@ def _rows(schema: str, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, [name for name, _ in fields])
 
 
-def shingle_counts(summaries: DataFrame) -> np.ndarray:
-    """Add up all tasks' counters; what reaches the driver has a fixed size."""
+def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """For each place, how many documents hold its most common shingle, as a power of two.
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part, np.uint32).astype(np.int64) for part in table["counts"].to_pylist())
-        return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    All shingles of all documents are counted.  Only the places of common ones reach the
+    driver, so what it gets has a fixed bound.
+    """
 
-    blocks = (
-        summaries.where("counts is not null")
-        .select("block", "counts")
-        .groupBy("block")
-        .applyInArrow(add, "block int, counts binary")
-        .collect()
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), words)])
+            yield pa.record_batch({"shingle": found.view(np.int64)})
+
+    common = (
+        texts.mapInArrow(list_all, "shingle bigint")
+        .groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= COMMON)
+        .groupBy(F.col("shingle").bitwiseAND(PLACES - 1).cast("int").alias("place"))
+        .agg(F.floor(F.log2(F.max("n"))).cast("tinyint").alias("power"))
+        .toArrow()
     )
-    found = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS), np.int64)
-    for block, counts in blocks:
-        found[block] = np.frombuffer(counts, np.int64)
-    return found.ravel()
+    powers = np.zeros(PLACES, np.uint8)
+    powers[common["place"].to_numpy()] = common["power"].to_numpy()
+    return powers
 
 
 def overlap_needed(size: int, percent: int) -> int:
@@ -113,35 +113,31 @@ def overlap_needed(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def prefix_of(found: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
+def prefix_of(found: np.ndarray, powers: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The prefix of a set and how many of its shingles a partner must share.
 
     At most ``sum of document counts / m`` documents can share ``m`` shingles of a prefix.
     """
-    held = counts[(found % np.uint64(COUNTERS)).astype(np.int64)]
-    # Counters below four times the usual load say nothing about a single shingle.
-    rarity = np.where(held < 4 * usual, 0, np.log2(held + 1).astype(np.int64))
-    order = np.lexsort((found, rarity))
+    power = powers[(found & np.uint64(PLACES - 1)).astype(np.int64)]
+    order = np.lexsort((found, power))
     shortest = len(found) - overlap_needed(len(found), percent) + 1
     most = min(MOST_MATCHES, len(found) - shortest + 1)
-    holders = np.where(rarity[order] > 0, held[order], 1.0)
     lengths = shortest + np.arange(most)
-    cost = np.cumsum(holders)[lengths - 1] / np.arange(1, most + 1) + lengths
+    cost = np.cumsum(2.0 ** power[order])[lengths - 1] / np.arange(1, most + 1) + lengths
     matches = int(cost.argmin()) + 1
     return found[order[: shortest + matches - 1]], matches
 
 
-def prefixes(texts: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
+def prefixes(texts: DataFrame, powers: np.ndarray, words: int, percent: int) -> DataFrame:
     """One row per prefix shingle of each document."""
-    sent = texts.sparkSession.sparkContext.broadcast(counts)
+    sent = texts.sparkSession.sparkContext.broadcast(powers)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usual = sent.value.mean()
         for batch in sliced(batches):
             parts, owners, sizes, matches = [np.zeros(0, np.uint64)], [], [], []
             for doc_id, found in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), words)):
                 if len(found):
-                    prefix, needed = prefix_of(found, sent.value, usual, percent)
+                    prefix, needed = prefix_of(found, sent.value, percent)
                     parts.append(prefix)
                     owners.append(doc_id)
                     sizes.append(len(found))
@@ -195,17 +191,19 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     """
     texts = corpus(docs)
     summaries = stored(summarized(texts, words), "jaccard-sets")
-    counts = shingle_counts(summaries)
     same_set = ["size", "sum", "parity"]
-    sets = summaries.where("counts is null").select("doc_id", *same_set)
+    sets = summaries.select("doc_id", *same_set)
     classes = stored(
         sets.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id")), "jaccard-classes"
     )
     firsts = classes.select(F.col("first_id").alias("doc_id"))
     # Of equal sets only the first document goes on.
     unequal = texts.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
-    entries = stored(prefixes(unequal, counts, words, percent), "jaccard-prefixes")
-    bitmaps = summaries.where("counts is null").dropDuplicates(["doc_id"]).select("doc_id", *BITMAP)
+    unequal = stored(unequal, "jaccard-unequal")
+    with released_shuffles(docs.sparkSession):
+        powers = common_shingles(unequal, words)
+    entries = stored(prefixes(unequal, powers, words, percent), "jaccard-prefixes")
+    bitmaps = summaries.dropDuplicates(["doc_id"]).select("doc_id", *BITMAP)
     links = _links(entries, bitmaps, texts, words, percent)
     named = classes.join(links, classes["first_id"] == links["id"], "left").select(
         *same_set, F.coalesce("label", "first_id").alias("component_id")
@@ -221,11 +219,16 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 def _links(entries: DataFrame, bitmaps: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of similar documents, ``id, label``, from their prefix shingles."""
     spark = entries.sparkSession
+    # Shingles of one shared passage stand in the same documents.  One of them goes on for all,
+    # so that two documents meet once for each passage and not for each of its words.
+    holders = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")).alias(f"holders_{seed}") for seed in range(2)]
     several = (
         entries.groupBy("shingle")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), *holders)
         .where("low != high")
-        .select("shingle")
+        .groupBy("low", "high", "holders_0", "holders_1")
+        .agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("weight"))
+        .select("shingle", "weight")
     )
     shared = stored(entries.join(several, "shingle").join(bitmaps, "doc_id"), "jaccard-shared")
     discard(entries)
@@ -297,7 +300,7 @@ def _sharing_enough(joined: DataFrame) -> DataFrame:
     """Pairs ``a, b`` with as many common prefix shingles as the less demanding one asks for."""
     return (
         joined.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a.matches", "b.matches")).alias("needed"))
+        .agg(F.sum("a.weight").alias("n"), F.min(F.least("a.matches", "b.matches")).alias("needed"))
         .where("n >= needed")
     )
 
