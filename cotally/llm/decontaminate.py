@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.llm.grams import LETTERS_AND_DIGITS, sliced, text_bytes, words_of
-from cotally.llm.storage import corpus
+from cotally.llm.storage import corpus, stored
 
 #: Words of a passage that must stand together.
 WINDOW = 13
 #: Benchmark text that one pass over the documents looks for.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20
 
-HITS = "doc_id bigint, n_words bigint, hit_words array<int>, items array<string>"
+HITS = "row bigint, doc_id bigint, n_words bigint, hit_words array<int>, items array<string>"
 
 
 class Passages(NamedTuple):
@@ -80,7 +80,7 @@ def suffix_array(ranks: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def find_passages(docs: DataFrame, sought: Passages) -> DataFrame:
-    """Per document its number of words, the words inside a match, and the items matched."""
+    """Per document (``row, doc_id, text``) its number of words, the words inside a match, and the items matched."""
     sent = docs.sparkSession.sparkContext.broadcast(sought)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,12 +119,13 @@ def _hits(batch, first, wanted, places, low, high) -> pa.RecordBatch:
             items[text].add(int(wanted.items[window]))
     return pa.RecordBatch.from_arrays(
         [
+            batch.column("row"),
             batch.column("doc_id"),
             pa.array(np.diff(first), pa.int64()),
             pa.array([sorted(h) for h in hits], pa.list_(pa.int32())),
             pa.array([sorted({wanted.names[i] for i in found}) for found in items], pa.list_(pa.string())),
         ],
-        ["doc_id", "n_words", "hit_words", "items"],
+        ["row", "doc_id", "n_words", "hit_words", "items"],
     )
 
 
@@ -136,20 +137,22 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     lie in matches.  Null or empty texts have no words, match nothing and are clean; items
     without an id or without words are never found.  Repeated rows give a row each.
     """
-    texts = corpus(docs)
+    texts = corpus(docs).withColumn("row", F.monotonically_increasing_id())
     items = benchmark.where(benchmark["item_id"].isNotNull()).select(
         benchmark["item_id"].cast("string").alias("item_id"), benchmark["text"].cast("string").alias("text")
     )
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    if blocks > 1:  # written, so that every pass meets the same row numbers
+        texts = stored(texts, "benchmark-texts")
     found = None
     for block in range(blocks):
         sought = passages([tuple(row) for row in items.where(part == block).collect()])
         here = find_passages(texts, sought)
         found = here if found is None else found.unionByName(here)
     if blocks > 1:
-        found = found.groupBy("doc_id").agg(
+        found = found.groupBy("row", "doc_id").agg(
             F.max("n_words").alias("n_words"),
             F.array_distinct(F.flatten(F.collect_list("hit_words"))).alias("hit_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),

@@ -18,7 +18,7 @@ from cotally.llm.matches import match_lengths, with_positions
 from cotally.llm.storage import corpus, new_folder, released_shuffles, stored
 
 #: Change this with the rules; texts are then scanned again.
-RULE_VERSION = "1"
+RULE_VERSION = "2"
 
 #: Copies of a finding's row, so that documents sharing one text spread over as many tasks.
 SALTS = 16
@@ -34,7 +34,8 @@ class SecretRule(NamedTuple):
 
 
 #: In order; the first three are counted on their own.  A run of hex digits or capitals is
-#: matched as a whole, so asking for its length in the pattern finds the same spans.
+#: matched as a whole, so asking for its length in the pattern finds the same spans.  Only
+#: single characters are repeated: a repeated group needs stack space for every round.
 SECRET_RULES = (
     SecretRule(
         "assign",
@@ -44,7 +45,7 @@ SECRET_RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
     SecretRule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
