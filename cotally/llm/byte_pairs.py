@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotally.llm.grams import sliced
 from cotally.llm.storage import corpus, stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -118,7 +119,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, part: int = PAR
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks_path)
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [encode(text).astype("<u4").tobytes() for text in batch.column("text").to_pylist()]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())})
 
@@ -136,7 +137,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, part: int = PAR
 
     def encode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks_path)
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [encode(text).astype("<u4").tobytes() for text in batch.column("text").to_pylist()]
             yield batch.drop_columns("text").append_column("ids", pa.array(ids, pa.binary()))
 
@@ -162,9 +163,12 @@ def decode_texts(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoding(ranks_path)
-        for batch in batches:
-            found = [np.frombuffer(ids or b"", "<u4").tolist() for ids in batch.column("ids").to_pylist()]
-            texts = [coder.decode_bytes(ids).decode("utf-8", errors="replace") for ids in found]
+        for batch in sliced(batches, "ids"):
+            # One text at a time: a list of ids takes ten times the memory of their bytes.
+            texts = [
+                coder.decode_bytes(np.frombuffer(ids, "<u4").tolist()).decode("utf-8", errors="replace")
+                for ids in batch.column("ids").to_pylist()
+            ]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"{IDS}, text string")
+    return encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")).mapInArrow(decode, f"{IDS}, text string")
