@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cotally.functions.text import cooccurrence_terms
-from cotally.session import materialized
+from cotally.session import materialized, released_shuffles
 
 K1 = 1.2
 B = 0.75
 #: Postings per block, as a power of two.
 BLOCK_BITS = 10
+#: Postings of one term that a task sorts.
+POSTINGS_PER_TASK = 1_000_000
 #: Terms of a search text whose first blocks give the documents that set the lower bound.
 FIRST_TERMS = 8
 #: Share of the lower bound that skipped postings may add up to.  With less of it, more
@@ -36,53 +38,82 @@ def build_index(documents: DataFrame, folder: str) -> None:
 
     Tables: ``counts`` (occurrences of each term in each document), ``statistics`` (number
     of documents and their mean length), ``postings`` (blocks) and ``terms`` (document
-    frequency, highest impact and first block).  Documents without a term are left out.
+    frequency, highest impact and the block that holds it).  Documents without a term are
+    left out.  Texts are shuffled once, and so are the postings.
     """
     spark = documents.sparkSession
-    listed = documents.select("doc_id", cooccurrence_terms("text").alias("terms"))
+    with released_shuffles(spark):
+        _counts(documents).write.parquet(f"{folder}/counts")
+        counts = spark.read.parquet(f"{folder}/counts")
+        # A document's counts add up to its length, so its shares add up to one document.
+        held = F.round(F.sum(F.col("n") / F.col("length")))
+        counts.agg(held.alias("documents"), (F.sum("n") / held).alias("mean_length")).write.parquet(f"{folder}/statistics")
+        _blocks(spark, folder).write.parquet(f"{folder}/postings")
+        (
+            spark.read.parquet(f"{folder}/postings")
+            .groupBy("term")
+            .agg(
+                F.sum("documents").alias("documents"),
+                F.max("highest").alias("highest"),
+                F.max_by("block", "highest").alias("first_block"),
+            )
+            .write.parquet(f"{folder}/terms")
+        )
+
+
+def _counts(documents: DataFrame) -> DataFrame:
+    """``doc_id, length, term, n``; counted where the document is, without another shuffle."""
+    listed = documents.select("doc_id", "text").repartition("doc_id").select("doc_id", cooccurrence_terms("text").alias("terms"))
     # The outer form keeps Catalyst from inferring a filter that would tokenize a second time.
-    (
+    return (
         listed.select("doc_id", F.size("terms").alias("length"), F.explode_outer("terms").alias("term"))
         .where("term is not null")
         .groupBy("doc_id", "length", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .write.parquet(f"{folder}/counts")
+        .agg(F.count(F.lit(1)).cast("int").alias("n"))
     )
-    counts = spark.read.parquet(f"{folder}/counts")
-    # A document's counts add up to its length, so its shares add up to one document.
-    documents_held = F.round(F.sum(F.col("n") / F.col("length")))
-    counts.agg(documents_held.alias("documents"), (F.sum("n") / documents_held).alias("mean_length")).write.parquet(
-        f"{folder}/statistics"
+
+
+def _statistics(spark: SparkSession, folder: str) -> tuple[float, float]:
+    """Number of documents and their mean length."""
+    documents, mean = spark.read.parquet(f"{folder}/statistics").select("documents", "mean_length").first()
+    return documents or 0.0, mean or 1.0
+
+
+def _impact(mean_length: float) -> Column:
+    n = F.col("n").cast("double")
+    return (K1 + 1) * n / (n + K1 * ((1 - B) + B * F.col("length") / F.lit(mean_length)))
+
+
+def _impacts(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, term, impact`` of every term in every document."""
+    mean = _statistics(spark, folder)[1]
+    return spark.read.parquet(f"{folder}/counts").select("doc_id", "term", _impact(mean).alias("impact"))
+
+
+def _blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """``term, block, highest, documents, postings``: postings by falling impact, in blocks.
+
+    A common term's postings are dealt over several tasks, as many as documents need.
+    """
+    documents, mean = _statistics(spark, folder)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(int(documents) // POSTINGS_PER_TASK + 1))
+    counts = spark.read.parquet(f"{folder}/counts").withColumn("part", part)
+    ordered = (
+        counts.repartition("term", "part")
+        .select("term", "part", "doc_id", _impact(mean).alias("impact"))
+        .sortWithinPartitions("term", "part", F.desc("impact"))
     )
-    in_order = ["term", F.desc("impact"), "doc_id"]
-    # Sorting on the document too lets Spark split a common term's postings over tasks.
-    rows = _impacts(spark, folder).repartitionByRange(*in_order).sortWithinPartitions(*in_order)
-    (
-        rows.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
-        .groupBy("term", "block")
+    # Grouping needs no shuffle: all rows of a block are in one task.
+    return (
+        ordered.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
+        .groupBy("term", "part", "block")
         .agg(
             F.max("impact").alias("highest"),
             F.count(F.lit(1)).alias("documents"),
             F.collect_list(F.struct("doc_id", "impact")).alias("postings"),
         )
-        .write.parquet(f"{folder}/postings")
+        .drop("part")
     )
-    (
-        spark.read.parquet(f"{folder}/postings")
-        .groupBy("term")
-        .agg(
-            F.sum("documents").alias("documents"), F.max("highest").alias("highest"), F.min("block").alias("first_block")
-        )
-        .write.parquet(f"{folder}/terms")
-    )
-
-
-def _impacts(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, term, impact`` of every term in every document."""
-    mean = spark.read.parquet(f"{folder}/statistics").first()["mean_length"] or 1.0
-    n = F.col("n").cast("double")
-    impact = (K1 + 1) * n / (n + K1 * ((1 - B) + B * F.col("length") / F.lit(mean)))
-    return spark.read.parquet(f"{folder}/counts").select("doc_id", "term", impact.alias("impact"))
 
 
 def search_terms(spark: SparkSession, folder: str, searches: DataFrame) -> DataFrame:
@@ -91,7 +122,7 @@ def search_terms(spark: SparkSession, folder: str, searches: DataFrame) -> DataF
     ``bound`` is the most that a term can add to a score and ``later`` the sum of the bounds
     of the terms after it, from the highest bound to the lowest.
     """
-    documents = spark.read.parquet(f"{folder}/statistics").first()["documents"] or 0.0
+    documents = _statistics(spark, folder)[0]
     held = F.col("documents").cast("double")
     by_bound = Window.partitionBy("item_id").orderBy(F.desc("bound"), "term")
     after = by_bound.rowsBetween(1, Window.unboundedFollowing)
