@@ -60,13 +60,44 @@ def write_text_lines(
     """Replace ``out`` with the text lines ``line`` in the global order ``order``.
 
     Part files are written in range order, so reading them in name order gives
-    the sorted text.  ``single_file`` sorts and writes all lines in one task.
+    the sorted text.  ``single_file`` joins the sorted parts into one file.
     ``out`` may not overlap any of ``inputs``.
     """
     _check_output(df.sparkSession, out, list(inputs))
     text = F.col(line) if isinstance(line, str) else line
-    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
-    ordered.select(text.alias("value")).write.mode("overwrite").text(out)
+    df.orderBy(*order).select(text.alias("value")).write.mode("overwrite").text(out)
+    if single_file:
+        _join_parts(df.sparkSession, out)
+
+
+def _join_parts(spark: SparkSession, out: str) -> None:
+    """Copy the part files just written to ``out`` into one, in name order, and drop them.
+
+    The copy streams through a small buffer.  It gets its name once it is complete; a
+    failure before that leaves the sorted parts as they are.
+    """
+    context = spark.sparkContext
+    hadoop, jvm = context._jsc.hadoopConfiguration(), context._jvm.org.apache.hadoop
+    folder = jvm.fs.Path(out)
+    storage = folder.getFileSystem(hadoop)
+    parts = sorted((file.getPath() for file in storage.globStatus(jvm.fs.Path(folder, "part-*"))), key=lambda p: p.getName())
+    if len(parts) < 2:
+        return
+    joined = jvm.fs.Path(folder, "_joined")
+    target = storage.create(joined)
+    try:
+        for part in parts:
+            source = storage.open(part)
+            try:
+                jvm.io.IOUtils.copyBytes(source, target, hadoop, False)
+            finally:
+                source.close()
+    finally:
+        target.close()
+    for part in parts:
+        storage.delete(part, False)
+    if not storage.rename(joined, parts[0]):
+        raise OSError(f"the joined text stays in {joined}: it could not be renamed")
 
 
 def write_kv_text(
@@ -119,10 +150,10 @@ def pack_directories(tag_files: DataFrame) -> DataFrame:
 
 
 def write_packed_directories(tag_files: DataFrame, out: str, inputs: list[str] = ()) -> None:
-    """Replace ``out`` with one text file per directory (``out/dir=<d>/part-*``).
+    """Replace ``out`` with a folder of text per directory (``out/dir=<d>/part-*``).
 
-    Files are streamed in path order within each directory; no directory is
-    assembled as one value.  ``out`` may not overlap any of ``inputs``.
+    Each task writes a range of paths, so a large directory is written by several
+    tasks; its parts in name order hold its files in path order.  ``out`` may not overlap any of ``inputs``.
     """
     _check_output(tag_files.sparkSession, out, list(inputs))
     files = packed_files(tag_files)
@@ -131,7 +162,7 @@ def write_packed_directories(tag_files: DataFrame, out: str, inputs: list[str] =
         "dir", "path", F.regexp_replace("packed", r"\n\z", "").alias("value")
     )
     (
-        lines.repartition("dir")
+        lines.repartitionByRange("dir", "path")
         .sortWithinPartitions("dir", "path")
         .select("dir", "value")
         .write.mode("overwrite")

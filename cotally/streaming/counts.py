@@ -11,36 +11,37 @@ Every stream here follows one pattern:
   ``foreachBatch`` as one *delta* partition ``batch_id=<n>``, overwriting
   only that partition; a batch replayed after a failure rewrites the same
   partition, so no count is ever applied twice;
-* the current result is the sum of all deltas, thresholded once on the
-  global total (:func:`read_counts`); sums below the threshold are kept in
-  the deltas until they reach it.
-
-The EXIF stream pairs dumps with tag files that may arrive in either order.
-It keys both streams by image and keeps the unmatched side in per-key state
-(``applyInPandasWithState``) until the partner arrives, so state holds only
-unpaired items, not every row ever seen.
+* the current result is the sum of the latest snapshot and all deltas after it,
+  thresholded once on the global total (:func:`read_counts`); sums below the
+  threshold are kept until they reach it.
+
+Deltas are folded into a snapshot now and then, so reading the current counts
+takes one snapshot and a bounded number of deltas however long a stream has run.
+
+The EXIF stream pairs dumps with tag files by a join of both streams.  Partners
+may arrive in either order and any time apart, so both sides stay in the join's
+state on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cotally.functions.paths import companion_tag_path
-from cotally.functions.text import untrimmed_tags
 from cotally.operators import exif as X
 from cotally.operators import features as FT
 from cotally.operators import terms as T
 from cotally.session import scratch_path
+from cotally.sinks.versions import current_table, has_version, replace_tables
 from cotally.sources.images import parse_tag_files, read_descriptor_vectors
-from cotally.sources.lines import table_exists
 from cotally.sources.tables import read_table, table_path
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Deltas read beside a snapshot before they are folded into the next one.
+MOST_DELTAS = 20
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -69,10 +70,56 @@ def _delta_writer(counts: Callable[[DataFrame], DataFrame], table: str):
             .partitionBy("batch_id")
             .parquet(table)
         )
+        if len(_open_deltas(batch.sparkSession, table)) > MOST_DELTAS:
+            fold_deltas(batch.sparkSession, table)
 
     return write
 
 
+def _snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    """The latest snapshot of a delta table, and the last batch it contains (-1 for none)."""
+    if not has_version(spark, f"{table}-snapshots"):
+        return None, -1
+    totals = current_table(spark, f"{table}-snapshots", "totals")
+    return totals.drop("last_batch"), totals.first()["last_batch"]
+
+
+def _open_deltas(spark: SparkSession, table: str, after: int | None = None) -> list[int]:
+    """Numbers of the batches that the latest snapshot does not contain yet."""
+    after = _snapshot(spark, table)[1] if after is None else after
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(table)
+    storage = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    names = [file.getPath().getName() for file in storage.listStatus(folder)] if storage.exists(folder) else []
+    found = [int(name.removeprefix("batch_id=")) for name in names if re.fullmatch(r"batch_id=\d+", name)]
+    return sorted(number for number in found if number > after)
+
+
+def _totals(spark: SparkSession, table: str, snapshot: DataFrame | None, batches: list[int]) -> DataFrame | None:
+    """Counts of a snapshot and some deltas, summed; None if there are neither."""
+    counts = snapshot
+    if batches:
+        deltas = spark.read.parquet(*[f"{table}/batch_id={number}" for number in batches])
+        counts = deltas if snapshot is None else snapshot.unionByName(deltas)
+    if counts is None:
+        return None
+    return counts.groupBy(*[c for c in counts.columns if c != "n"]).agg(F.sum("n").alias("n"))
+
+
+def fold_deltas(spark: SparkSession, table: str) -> None:
+    """Write a new snapshot that contains all deltas but the newest.
+
+    The newest batch may still be replayed and rewrite its delta; those before it cannot,
+    as a stream starts a batch only after the one before is committed.  The snapshot counts
+    once it is complete, so a crash leaves the previous one and its deltas in use.
+    """
+    snapshot, last = _snapshot(spark, table)
+    batches = _open_deltas(spark, table, last)[:-1]
+    if batches:
+        totals = _totals(spark, table, snapshot, batches).withColumn("last_batch", F.lit(batches[-1]))
+        replace_tables(spark, f"{table}-snapshots", {"totals": totals})
+
+
 def run_delta_stream(stream: DataFrame, counts: Callable[[DataFrame], DataFrame], state_dir: str, table: str) -> None:
     """Process everything available in ``stream`` into delta partitions of ``table``."""
     spark = stream.sparkSession
@@ -96,14 +143,14 @@ def run_delta_stream(stream: DataFrame, counts: Callable[[DataFrame], DataFrame]
 def read_counts(spark: SparkSession, table: str, keys: list[str], min_count: int = 1) -> DataFrame:
     """The current totals of a delta table: ``*keys, n`` with ``n >= min_count``.
 
-    Before any batch has produced a row the table holds no files; the totals
-    are then empty (keys typed as strings).
+    Before any batch has produced a row the totals are empty (keys typed as strings).
     """
-    if not table_exists(spark, table):
+    snapshot, last = _snapshot(spark, table)
+    totals = _totals(spark, table, snapshot, _open_deltas(spark, table, last))
+    if totals is None:
         schema = ", ".join([f"{k} string" for k in keys] + ["n long"])
         return spark.createDataFrame([], schema)
-    deltas = spark.read.parquet(table)
-    totals = deltas.groupBy(*keys).agg(F.sum("n").alias("n"))
+    totals = totals.select(*keys, "n")
     return T.min_support(totals, min_count) if min_count > 1 else totals
 
 
@@ -138,58 +185,10 @@ def feature_tag_count_stream(tag_files: DataFrame, vectors: DataFrame, state_dir
     run_delta_stream(joined, lambda b: FT.feature_tag_counts(b), state_dir, table)
 
 
-_PAIRED_SCHEMA = "image string, path string, text string, tags array<string>"
-_STATE_SCHEMA = "dump_path string, dump_text string, tags array<string>, has_dump boolean, has_tags boolean"
-
-
 def exif_tag_count_stream(dumps: DataFrame, tag_files: DataFrame, state_dir: str, table: str) -> None:
     """Keep EXIF attribute and tag counts of two streams arriving in either order."""
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def _pair_partners(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit a dump with its tag file once both have arrived; hold the side seen first."""
-        if state.exists:
-            dump_path, dump_text, tags, has_dump, has_tags = state.get
-            tags = list(tags) if tags is not None else None
-        else:
-            dump_path, dump_text, tags, has_dump, has_tags = None, None, None, False, False
-        if has_dump and has_tags:
-            return
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if row.kind == "dump" and not has_dump:
-                    dump_path, dump_text, has_dump = row.path, row.text, True
-                elif row.kind == "tags" and not has_tags:
-                    tags, has_tags = list(row.tags), True
-        if not (has_dump and has_tags):
-            state.update((dump_path, dump_text, tags, has_dump, has_tags))
-        else:
-            # Only the mark that both have come stays; texts and tags leave the state.
-            state.update((None, None, None, True, True))
-            yield pd.DataFrame(
-                {"image": [key[0]], "path": [dump_path], "text": [dump_text], "tags": [tags]}
-            )
-
-    d = dumps.select(
-        companion_tag_path("path").alias("image"),
-        F.lit("dump").alias("kind"),
-        "path",
-        "text",
-        F.lit(None).cast("array<string>").alias("tags"),
-    )
-    t = tag_files.select(
-        F.col("path").alias("image"),
-        F.lit("tags").alias("kind"),
-        "path",
-        F.lit(None).cast("string").alias("text"),
-        untrimmed_tags("text").alias("tags"),
-    )
-    paired = d.unionByName(t).groupBy("image").applyInPandasWithState(
-        _pair_partners, _PAIRED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    run_delta_stream(
-        paired, lambda b: X.exif_tag_counts(b, min_count=1), state_dir, table
-    )
+    joined = X.join_companion_tags(dumps.dropDuplicates(["path"]), tag_files.dropDuplicates(["path"]))
+    run_delta_stream(joined, lambda b: X.exif_tag_counts(b, min_count=1), state_dir, table)
 
 
 # --- jobs over a folder of tables --------------------------------------------------

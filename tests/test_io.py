@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -52,6 +53,54 @@ def test_image_tree_readers(spark, scratch):
                    ("0.12 0.38 -0.0", "sea"): 1, ("0.38 -0.0 1.0", "sky"): 1, ("0.38 -0.0 1.0", "sea"): 1}
 
 
+def test_lines_of_split_files_keep_their_numbers(spark, scratch):
+    """One file read in many splits, with every kind of line ending, blank lines and no final one."""
+    endings = [b"\n", b"\r\n", b"\r"]
+    texts = {
+        name: b"".join(b"%d" % (i * i) * (i % 5) + endings[(i * step) % 3] for i in range(1, 400)) + b"end"
+        for name, step in (("ht1.txt", 1), ("ht2.txt", 2), ("ht3.txt", 0))
+    }
+    for name, data in texts.items():
+        write(scratch / "ht_descriptors" / name, data)
+    write(scratch / "ht_descriptors" / "ht4.txt", b"")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        lines = read_descriptor_file_tree(spark, str(scratch))
+        found = sorted(tuple(row) for row in lines.collect())
+        splits = spark.read.text(f"{scratch}/ht_descriptors").rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert splits > 20
+    assert found == [
+        (f"ht_descriptors/{name}", number, line)
+        for name, data in texts.items()
+        for number, line in enumerate(re.split("\r\n|\r|\n", data.decode()), start=1)
+    ]
+
+
+def test_one_file_of_sorted_parts(spark, scratch):
+    df = spark.range(5000).select(F.format_string("%05d", F.col("id") * 37 % 5000).alias("k"), F.col("id").alias("n"))
+    for _ in range(2):
+        write_kv_text(df.repartition(5), str(scratch / "out"), F.col("k"), "n", single_file=True)
+        (part,) = (scratch / "out").glob("part-*")
+        assert part.read_text() == "".join(f"{i * 37 % 5000:05d}\t{i}\n" for i in sorted(range(5000), key=lambda i: i * 37 % 5000))
+    write_kv_text(df.where("n < 0"), str(scratch / "out"), F.col("k"), "n", single_file=True)
+    assert "".join(p.read_text() for p in (scratch / "out").glob("part-*")) == ""
+
+
+def test_a_large_directory_is_packed_by_several_tasks(spark, scratch):
+    paths = [f"tags/1/tags0{i:04d}.txt" for i in range(3000)] + ["tags/2/tags10001.txt"]
+    files = spark.createDataFrame([(p, f"{p}\r\nsky\r\n") for p in reversed(paths)], "path string, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_packed_directories(files, str(scratch / "packed"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted((scratch / "packed" / "dir=1").glob("part-*"))
+    assert len(parts) > 3
+    assert "".join(p.read_text() for p in parts) == "".join(f"{p} sky\n" for p in paths[:-1])
+
+
 def test_kv_text_round_trip_and_overwrite(spark, scratch):
     df = spark.createDataFrame([("b", 2), ("a", 10), ("cé", 3)], "k string, n long")
     out = str(scratch / "out")

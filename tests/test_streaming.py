@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cotally.operators import terms as T
@@ -72,6 +73,10 @@ def test_exif_stream_pairs_partners_in_either_order(spark, scratch):
     stage(spark, [("tags/1/tags01.txt", "sky\n", t(2))], file_schema, root, "tag_files", 2)
     stage(spark, [("exif/1/exif02.txt", "-Make\nA\n", t(2))], file_schema, root, "exif_dumps", 2)
     run()
+    # Delivered again, or with nothing new, the same files add nothing.
+    stage(spark, [("exif/1/exif02.txt", "-Make\nA\n", t(2))], file_schema, root, "exif_dumps", 3)
+    run()
+    run()
     got = {(r["name"], r["value"], r["tag"]): r["n"]
            for r in counts.read_counts(spark, table, ["name", "value", "tag"]).collect()}
     assert got == {("-Make", "A", "sky"): 3}
@@ -130,3 +135,40 @@ def test_late_lines_count_in_pairs(spark, scratch):
         spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(f"{root}/text_lines.parquet")
         counts.pair_count_stream(counts.table_stream(spark, root, "text_lines"), state, table)
     assert [tuple(r) for r in counts.read_counts(spark, table, ["term_a", "term_b"]).collect()] == [("dawn", "dusk", 3)]
+
+
+def delta(spark, table, number, rows):
+    """Write one batch's delta as the stream does, a replay included."""
+    batch = spark.createDataFrame(rows, "term string, n long")
+    counts._delta_writer(lambda b: b, table)(batch, number)
+
+
+def test_snapshots_keep_the_read_small_over_many_batches(spark, scratch):
+    table = str(scratch / "counts")
+    for number in range(50):
+        delta(spark, table, number, [("oak", 1), (f"t{number}", 2)])
+        if number % 20 == 0:
+            delta(spark, table, number, [("oak", 1), (f"t{number}", 2)])
+        assert len(counts._open_deltas(spark, table)) <= counts.MOST_DELTAS
+    found = {r.term: r.n for r in counts.read_counts(spark, table, ["term"]).collect()}
+    assert found == {"oak": 50} | {f"t{number}": 2 for number in range(50)}
+
+
+def test_a_crash_while_folding_loses_and_doubles_nothing(spark, scratch, monkeypatch):
+    table, want = str(scratch / "counts"), {"oak": 6}
+
+    def found():
+        return {r.term: r.n for r in counts.read_counts(spark, table, ["term"]).collect()}
+
+    for number in range(6):
+        delta(spark, table, number, [("oak", 1)])
+    with monkeypatch.context() as broken:
+        broken.setattr("cotally.sinks.versions._MARKER", "missing/../\0")
+        with pytest.raises(Exception):
+            counts.fold_deltas(spark, table)
+    assert found() == want and counts._open_deltas(spark, table) == list(range(6))
+    counts.fold_deltas(spark, table)
+    assert found() == want and counts._open_deltas(spark, table) == [5]
+    delta(spark, table, 5, [("oak", 1)])
+    counts.fold_deltas(spark, table)
+    assert found() == want
