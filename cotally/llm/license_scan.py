@@ -34,6 +34,22 @@ GATES = ("licen", "public domain", "creative commons", "redistribut", "permissio
 UNNAMED = "unnamed"
 
 
+#: Short identifiers of licenses, as source files name them in "SPDX-License-Identifier" lines.
+SPDX_IDENTIFIERS = """
+    0BSD AFL-2.1 AFL-3.0 AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Apache-1.1 Apache-2.0 APSL-2.0
+    Artistic-1.0 Artistic-2.0 BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent BSD-3-Clause
+    BSD-3-Clause-Clear BSD-4-Clause BSL-1.0 BUSL-1.1 CC-BY-3.0 CC-BY-4.0 CC-BY-NC-4.0
+    CC-BY-NC-ND-4.0 CC-BY-NC-SA-4.0 CC-BY-ND-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0
+    CDDL-1.1 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2 GFDL-1.3
+    GFDL-1.3-only GFDL-1.3-or-later GPL-1.0 GPL-1.0-or-later GPL-2.0 GPL-2.0-only
+    GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later HPND ISC LGPL-2.0 LGPL-2.0-only
+    LGPL-2.0-or-later LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only
+    LGPL-3.0-or-later LPPL-1.3c MIT MIT-0 MPL-1.1 MPL-2.0 MS-PL MS-RL MulanPSL-2.0 NCSA ODbL-1.0
+    OFL-1.1 OpenSSL OSL-3.0 PHP-3.01 PostgreSQL Python-2.0 Ruby SSPL-1.0 Unlicense UPL-1.0 Vim
+    W3C WTFPL X11 Zlib ZPL-2.1
+"""
+
+
 class Rule(NamedTuple):
     """A signature: what it says, the words it needs, its pattern and how sure it is."""
 
@@ -61,10 +77,44 @@ def versioned(label: str, keyword: str, name: str, versions: str) -> list[Rule]:
     return rules
 
 
+def free_software_notices() -> list[Rule]:
+    """Rules for the notices that the GNU licenses ask authors to put into their files."""
+    rules = []
+    for family, kind, versions in (("agpl", "affero ", "3"), ("lgpl", "(?:lesser|library) ", "2 2.1 3"), ("gpl", "", "1 2 3")):
+        name = rf"(?:gnu )?{kind}general public licen[sc]e"
+        published = r"(?: as published by the free software foundation)?"
+        for version in versions.split():
+            label = f"{family}-{version}" if "." in version else f"{family}-{version}.0"
+            number = version.replace(".", " ") if "." in version else rf"{version}(?: 0)?"
+            later = r"or (?:at your option )?any later version"
+            rules += [
+                Rule(f"{label}-or-later", "general public licen", rf" {name}{published} either version {number} of the licen[sc]e {later} ", 1.0),
+                Rule(f"{label}-or-later", "general public licen", rf" {name}{published} version {number}(?: of the licen[sc]e)? {later} ", 1.0),
+                Rule(f"{label}-or-later", "general public licen", rf" version {number} of the {name}{published} {later} ", 1.0),
+                Rule(f"{label}-only", "general public licen", rf" {name}{published} version {number} of the licen[sc]e(?: only)? ", 0.95),
+                Rule(f"{label}-only", "general public licen", rf" version {number} of the {name}{published} ", 0.9),
+            ]
+    return rules
+
+
+def identifier_rules() -> list[Rule]:
+    """A rule for each short identifier in an SPDX line, alone or joined by "or" and "and"."""
+    line = r" spdx licen[sc]e identifier"
+    rules = []
+    for name in SPDX_IDENTIFIERS.split():
+        said = " " + name.lower().replace("-", " ").replace(".", " ")
+        # What stands before is looked at only where the identifier's words stand.
+        named = rf"{said}(?<={line}{said}|{line}[\S ]{{1,60}} (?:or|and){said}) "
+        rules.append(Rule(name.lower(), "spdx licen", named, 1.0))
+    return rules
+
+
 def signature_rules() -> list[Rule]:
     """All rules in order of priority."""
     gpl = r"(?:gnu )?general public licen[sc]e"
     rules = [
+        *identifier_rules(),
+        *free_software_notices(),
         *versioned("agpl", "affero general public licen", r"(?:gnu )?affero general public licen[sc]e", "1.0 3.0"),
         *versioned("lgpl", "general public licen", r"(?:gnu )?(?:lesser|library) general public licen[sc]e", "2.0 2.1 3.0"),
         *versioned("gpl", "general public licen", gpl, "1.0 2.0 3.0"),
