@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.llm.grams import sliced, text_bytes
@@ -23,9 +23,11 @@ RUN = 64
 HIDDEN = 8
 #: Runs that go through the network together; their state fits into a core's cache.
 RUNS_AT_ONCE = 4096
-#: Bounds of the labelled sample, drawn by a hash of the id.
+#: Bound of the labelled sample, drawn by a hash of the id.
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_BYTES = 20_000
+#: Passages that a sampled text gives for training, from its start to its end, and their
+#: characters.  Passages of shorter texts adjoin, so these are learned from as a whole.
+PASSAGES, PASSAGE = 20, 1000
 UNDETERMINED = "und"
 
 
@@ -160,6 +162,13 @@ def pooled(model: LanguageModel, data: np.ndarray, at: np.ndarray) -> np.ndarray
     return sums / np.maximum(lengths, 1)[:, None]
 
 
+def passages(text: Column) -> Column:
+    """Evenly spread passages of a text, joined."""
+    apart = F.greatest(F.lit(PASSAGE), F.ceil(F.length(text) / PASSAGES).cast("int"))
+    places = F.sequence(F.lit(0), F.lit(PASSAGES - 1))
+    return F.array_join(F.transform(places, lambda i: F.substr(text, i * apart + 1, F.lit(PASSAGE))), "")
+
+
 def train(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from labelled documents outside the held-out fold, at most about ``most``."""
     rows = docs.where(docs["doc_id"].isNotNull() & docs["lang"].isNotNull() & docs["text"].isNotNull()).select(
@@ -168,8 +177,8 @@ def train(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     share = most / max(most, rows.select("doc_id").count())
     sample = rows.where(
         (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-        & F.octet_length("text").between(1, SAMPLE_BYTES)
-    ).select("text", "lang").toArrow()
+        & (F.octet_length("text") > 0)
+    ).select(passages(F.col("text")).alias("text"), "lang").toArrow()
     texts = [text.encode() for text in sample["text"].to_pylist()]
     return fit(texts, sample["lang"].to_pylist()) if texts else LanguageModel([], (), np.zeros(0), np.zeros(0))
 

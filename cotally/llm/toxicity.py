@@ -22,9 +22,8 @@ from cotally.llm.storage import corpus
 GRAM = 5
 BUCKETS = 1 << 18
 THRESHOLD = 0.7
-#: Bounds of the labelled sample that the model is fitted on, drawn by a hash of the id.
+#: Bound of the labelled sample that the model is fitted on, drawn by a hash of the id.
 SAMPLE_DOCUMENTS = 4000
-SAMPLE_BYTES = 20_000
 
 CODES = byte_codes([], lower=True)
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
@@ -142,13 +141,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUM
     ).where(~in_fold(F.col("doc_id"), 3, 1))
     share = most / max(most, train.count())
     drawn = train.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return (
-        corpus(docs)
-        .where(F.octet_length("text") <= SAMPLE_BYTES)
-        .join(F.broadcast(drawn), "doc_id")
-        .select("text", "toxic")
-        .toArrow()
-    )
+    return corpus(docs).join(F.broadcast(drawn), "doc_id").select("text", "toxic").toArrow()
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
