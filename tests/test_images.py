@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cotally.functions.numbers import round_symbol
 from cotally.operators import exif as X
@@ -165,3 +166,9 @@ def test_exif_compat_key_merges_ambiguous_splits(spark):
     j = X.join_companion_tags(dumps, tags)
     assert X.exif_tag_counts(j).count() == 0
     assert counts(X.exif_tag_counts_compat(j), ["key"]) == {("-Model:EOS 5D sky",): 3}
+
+
+def test_an_unparsable_line_stops_no_job_that_expands_vectors(spark):
+    """Spark may look into the parsed values before it drops the line."""
+    found = read_descriptor_vectors(descriptor_table(spark, "1 2\n3 n/a\n4\n")).select("line_no", F.posexplode("features"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 0, 1.0), (1, 1, 2.0), (3, 0, 4.0)]
