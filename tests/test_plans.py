@@ -10,13 +10,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_pair_count_shuffles_lines_blocks_and_pairs_once_each(spark, sf001):
+def test_pair_count_shuffles_lists_of_terms_and_no_pairs(spark, sf001):
     p = plan(corpus.cooccurrence_pairs(spark, sf001))
     exchanges = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 3
-    # Lines by id, block pairs of a line before their expansion, pairs by key.
-    assert sum("hashpartitioning(line_id" in e and ", i#" in e for e in exchanges) == 1
-    assert sum("hashpartitioning(term_a" in e for e in exchanges) == 1
+    assert len(exchanges) == 1
+    # One row per term of a line, before the pairs are formed; they are summed where they arise.
+    assert "hashpartitioning(a#" in exchanges[0] and "REPARTITION" in exchanges[0]
+    assert p.index("Generate inline") < p.index("Exchange hashpartitioning")
     assert "partial_sum" in p
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 

@@ -51,6 +51,13 @@ def test_pairs_unthresholded_and_no_diagonal(spark):
     assert got == {("a", "b"): 2}
 
 
+def test_pair_sums_need_no_shuffle_of_pairs(spark):
+    """Cells and stripes are also summed by term where the lists of a term arrive."""
+    bags = T.term_bags(lines_of(spark, CORPUS))
+    for df in (T.cooccurrence_cells(bags), T.cooccurrence_stripes(bags), T.top_neighbours(bags, 2)):
+        assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def stripes(spark, texts, weighted):
     df = T.cooccurrence_stripes(T.term_bags(lines_of(spark, texts)), weighted=weighted)
     return {r["term"]: dict(r["stripe"]) for r in df.collect()}
