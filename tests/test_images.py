@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cotally.functions.numbers import round_symbol
 from cotally.operators import exif as X
 from cotally.operators import features as FT
+from cotally.operators.correlation import tag_feature_correlation
 from cotally.sources.images import (
     invalid_tag_file_names,
     parse_tag_files,
@@ -172,3 +173,10 @@ def test_an_unparsable_line_stops_no_job_that_expands_vectors(spark):
     """Spark may look into the parsed values before it drops the line."""
     found = read_descriptor_vectors(descriptor_table(spark, "1 2\n3 n/a\n4\n")).select("line_no", F.posexplode("features"))
     assert sorted(tuple(r) for r in found.collect()) == [(1, 0, 1.0), (1, 1, 2.0), (3, 0, 4.0)]
+
+
+def test_tags_are_correlated_beside_an_unparsable_line(spark):
+    tags = tag_table(spark, [(f"tags/1/tags0{i}.txt", "sky\r\n" if i < 4 else "sea\r\n") for i in range(1, 7)])
+    vectors = read_descriptor_vectors(descriptor_table(spark, "1\n1\n1\n0\n0\nn/a\n", "ht_descriptors/ht1.txt"))
+    found = tag_feature_correlation(FT.join_descriptors(parse_tag_files(tags, "trimmed"), vectors)).collect()
+    assert [(r.tag, r.pos, r.images, round(r.r, 9)) for r in found] == [("sky", 1, 3, 1.0)]
