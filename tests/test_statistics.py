@@ -317,3 +317,13 @@ def test_feature_correlation_matches_dense_pearson_despite_an_offset(spark):
             assert row.r is None
         else:
             assert abs(row.r - np.corrcoef(x - 1e9 * (row.pos == 1), present)[0, 1]) < 1e-6
+
+
+def test_sparse_edges_keep_components_with_few_edges(spark):
+    """Two full graphs of 20 vertices, joined by one edge, and a pair apart from them."""
+    full = [(a + k, b + k) for k in (0, 100) for a in range(20) for b in range(a + 1, 20)]
+    edges = spark.createDataFrame([*full, (19, 119), (500, 501)], "u long, v long")
+    few = G.sparse_edges(edges)
+    assert few.count() <= 43
+    found = {r.vertex: r.component for r in G.connected_components(few).collect()}
+    assert found == {v: 0 for k in (0, 100) for v in range(k, k + 20)} | {500: 500, 501: 500}
