@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotally.operators.pair_sums import sent_if_small
 from cotally.operators.ranking import top_k_per_group
-from cotally.session import ensure_checkpoint_dir
+from cotally.session import ensure_checkpoint_dir, materialized
 
 
 #: Items that the overall shares count for against the items seen with a feature.
@@ -101,9 +102,8 @@ def term_vectors(pair_counts: DataFrame, dims: int = 64) -> DataFrame:
             )
         )
     )
-    ensure_checkpoint_dir(pair_counts.sparkSession)
-    # Checkpointed, so that Spark can split the rows of a common term in the joins.
-    row = cells.groupBy("t").agg(F.sum("n").alias("n_t")).checkpoint()
+    # Stored, so that Spark can split the rows of a common term in the joins of a large vocabulary.
+    row = sent_if_small(materialized(cells.groupBy("t").agg(F.sum("n").alias("n_t")), "term-totals"))
     total = cells.select(F.sum("n")).scalar()
     col_ = row.select(F.col("t").alias("u"), F.col("n_t").alias("n_u"))
     pmi = F.ln(
