@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotally.operators.pair_sums import sent_if_small
 from cotally.session import materialized
 
 DAMPING = 0.85
@@ -36,8 +37,9 @@ def term_centrality(pairs: DataFrame, damping: float = DAMPING, accuracy: float
     if not size:
         return terms.select("term", F.col("strength").alias("score"))
 
-    a = terms.select(F.col("term").alias("term_a"), F.col("id").alias("a"), F.col("strength").alias("strength_a"))
-    b = terms.select(F.col("term").alias("term_b"), F.col("id").alias("b"), F.col("strength").alias("strength_b"))
+    ends = sent_if_small(terms)
+    a = ends.select(F.col("term").alias("term_a"), F.col("id").alias("a"), F.col("strength").alias("strength_a"))
+    b = ends.select(F.col("term").alias("term_b"), F.col("id").alias("b"), F.col("strength").alias("strength_b"))
     rows = F.array(
         F.struct(F.col("a").alias("id"), F.col("b").alias("near"), (F.col("n") / F.col("strength_a")).alias("share")),
         F.struct(F.col("b").alias("id"), F.col("a").alias("near"), (F.col("n") / F.col("strength_b")).alias("share")),
@@ -51,7 +53,7 @@ def term_centrality(pairs: DataFrame, damping: float = DAMPING, accuracy: float
     step = 1.0
     while True:
         around = (
-            matrix.join(at.select(F.col("id").alias("near"), "value"), "near")
+            matrix.join(sent_if_small(at.select(F.col("id").alias("near"), "value")), "near")
             .groupBy("id")
             .agg(F.sum(F.col("share") * F.col("value")).alias("mean"))
         )
