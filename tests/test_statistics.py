@@ -327,3 +327,20 @@ def test_sparse_edges_keep_components_with_few_edges(spark):
     assert few.count() <= 43
     found = {r.vertex: r.component for r in G.connected_components(few).collect()}
     assert found == {v: 0 for k in (0, 100) for v in range(k, k + 20)} | {500: 500, 501: 500}
+
+
+def test_unlike_lines_of_a_bucket_are_not_stored_in_pairs(spark, monkeypatch):
+    """Made-up lines: many half-similar ones share buckets, so their pairs far outnumber them."""
+    rnd = random.Random(6)
+    base = [f"w{i}" for i in range(40)]
+    rows = [(i, rnd.sample(base, 30) + [f"x{i}y{j}" for j in range(4)]) for i in range(150)]
+    stored, store = [], S.materialized
+
+    def counted(df, name):
+        table = store(df, name)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(S, "materialized", counted)
+    S.near_duplicate_groups(spark.createDataFrame(rows, "line_id long, terms array<string>"), "line_id", "terms").collect()
+    assert max(stored) <= 8 * len(rows)
