@@ -23,10 +23,21 @@ from pyspark.sql import functions as F
 from cotally.functions.text import split_lines
 
 LINE_COLUMNS = ("line_id", "file_path", "line_no", "line", "arrived_at")
+#: Characters of text in one task.  The terms of its lines take about 50 times as many bytes there.
+TEXT_PER_TASK = 8_000_000
 
 
 def distinct_lines(text_lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``; repeated deliveries (identical copies) count once."""
+    """One row per ``line_id``; repeated deliveries (identical copies) count once.
+
+    A large table is dealt to more tasks than Spark's setting for shuffles names, so that the
+    memory of a task does not grow with the table.
+    """
+    if not text_lines.isStreaming:
+        text = text_lines.select(F.sum(F.length("line"))).first()[0] or 0
+        tasks = text // TEXT_PER_TASK + 1
+        if tasks > int(text_lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            text_lines = text_lines.repartition(tasks, "line_id")
     return text_lines.dropDuplicates(["line_id"])
 
 

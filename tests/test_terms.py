@@ -163,3 +163,10 @@ def test_sum_properties_on_real_lines(spark, sf001):
         F.col("neighbour").alias("term"), F.col("term").alias("neighbour"), "n"
     )
     assert weighted.exceptAll(mirrored).count() == 0
+
+
+def test_a_large_line_table_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("cotally.sources.lines.TEXT_PER_TASK", 100)
+    df = spark.createDataFrame([(i % 200, "ten chars.") for i in range(400)], "line_id long, line string")
+    lines = distinct_lines(df)
+    assert lines.rdd.getNumPartitions() == 41 and lines.count() == 200
