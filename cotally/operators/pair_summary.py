@@ -23,6 +23,8 @@ from cotally.operators.terms import pair_blocks
 ERROR = 1e-5
 #: Pairs that a task gathers before it adds them to its counters.
 BUFFERED_PAIRS = 2_000_000
+#: Pairs of blocks that a task expands at once: a million pairs of terms at most.
+BATCH_ROWS = 250
 
 SUMMARY = "term_a string, term_b string, n bigint"
 
@@ -81,7 +83,7 @@ class PairCounters:
 def _count(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = PairCounters(size)
-        for batch in batches:
+        for batch in (whole.slice(start, BATCH_ROWS) for whole in batches for start in range(0, whole.num_rows, BATCH_ROWS)):
             blocks = []
             for name in ("block_i", "block_j"):
                 lists = batch.column(name)

@@ -344,3 +344,20 @@ def test_unlike_lines_of_a_bucket_are_not_stored_in_pairs(spark, monkeypatch):
     monkeypatch.setattr(S, "materialized", counted)
     S.near_duplicate_groups(spark.createDataFrame(rows, "line_id long, terms array<string>"), "line_id", "terms").collect()
     assert max(stored) <= 8 * len(rows)
+
+
+def test_pair_counters_hold_a_bounded_number_of_pairs(monkeypatch):
+    """A batch of 2,000 full blocks has 8 million pairs; they never wait all at once."""
+    waiting, settle = [], PS.PairCounters.settle
+
+    def noted(self, least=0):
+        waiting.append(self._buffered)
+        settle(self, least)
+
+    monkeypatch.setattr(PS.PairCounters, "settle", noted)
+    blocks = [[{"term": f"{side}{i}", "c": 1} for i in range(64)] for side in "ab"]
+    entries = pa.list_(pa.struct([("term", pa.string()), ("c", pa.int64())]))
+    batch = pa.record_batch({f"block_{n}": pa.array([b] * 2000, entries) for n, b in zip("ij", blocks)})
+    rows = [row for out in PS._count(100_000)(iter([batch])) for row in out.to_pylist()]
+    assert {row["n"] for row in rows if row["term_a"]} == {2000} and len(rows) == 64 * 64 + 1
+    assert max(waiting) <= PS.BUFFERED_PAIRS + 250 * 64 * 64
