@@ -33,6 +33,8 @@ COMMON = 4
 MOST_MATCHES = 6
 #: Pairs for each prefix shingle that are few enough to form them all at once.
 FEW_PAIRS = 2
+#: Leaders that a document is compared with from the second round on; one in the first.
+LEADERS = 8
 
 #: A set's bitmap: bit ``i`` tells whether an odd number of its shingles fall on it.  Two
 #: sets differ in at least as many shingles as their bitmaps differ in bits.
@@ -234,16 +236,18 @@ def _links(entries: DataFrame, bitmaps: DataFrame, texts: DataFrame, words: int,
     discard(entries)
     links = spark.createDataFrame([], "a bigint, b bigint")
     groups = spark.createDataFrame([], "id bigint, label bigint")
-    # Stars first: they join large families with one link per document.  They are repeated
-    # while many pairs of documents in different groups are left and each round leaves at
-    # least a tenth fewer; then all pairs that are left are compared.
-    before, finished = None, False
+    # Stars first: they join large families with few comparisons per document.  They are
+    # repeated, with other leaders, while many pairs of documents in different groups are left
+    # and each round leaves at least a tenth fewer; then all pairs that are left are compared.
+    before, stars, finished = None, 0, False
     while not finished:
         apart = _between_groups(shared, groups)
         shingles, ahead = _pairs_ahead(apart)
         finished = ahead <= FEW_PAIRS * shingles or (before is not None and ahead > 0.9 * before)
         before = ahead
-        pairs = stored((_all_pairs if finished else _nearest_leaders)(apart, percent), "jaccard-pairs")
+        chosen = _all_pairs(apart, percent) if finished else _nearest_leaders(apart, percent, stars)
+        stars += 1
+        pairs = stored(chosen, "jaccard-pairs")
         found = verified(pairs, texts, words, percent)
         discard(apart, pairs)
         if not found.isEmpty():
@@ -305,13 +309,15 @@ def _sharing_enough(joined: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_leaders(apart: DataFrame, percent: int) -> DataFrame:
-    """Each document with the one leader of another group whose bitmap is most like its own.
+def _nearest_leaders(apart: DataFrame, percent: int, stars: int) -> DataFrame:
+    """Each document with the leaders of other groups whose bitmaps are most like its own.
 
-    Every shingle draws its own leader from the members of its lowest group.  A document
-    thus meets several members of a family, as not all of them need be similar to it.
+    Every shingle draws its own leader from the members of its lowest group, another one in
+    each round.  A document thus meets several members of a family, as not all of them need
+    be similar to it.  After the first round few documents are left, and each is compared with
+    more leaders.
     """
-    drawn = F.min_by("doc_id", F.xxhash64("shingle", "doc_id"))
+    drawn = F.min_by("doc_id", F.xxhash64(F.lit(stars), "shingle", "doc_id"))
     firsts = apart.where("label = low").groupBy("shingle").agg(drawn.alias("doc_id"))
     leaders = stored(apart.join(firsts, ["shingle", "doc_id"]).dropDuplicates(["shingle"]), "jaccard-leaders")
     a, b = leaders.alias("a"), apart.alias("b")
@@ -319,7 +325,10 @@ def _nearest_leaders(apart: DataFrame, percent: int) -> DataFrame:
         b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & _may_link("a", "b", percent)
     )
     distance = _differing("a", "b") / (F.col("a.size") + F.col("b.size"))
-    return met.groupBy(F.col("b.doc_id").alias("b")).agg(F.min_by("a.doc_id", distance).alias("a")).select("a", "b")
+    # Leaders are dealt into parts, and the nearest one of each part is taken.
+    part = F.pmod(F.xxhash64("a.doc_id"), F.lit(LEADERS if stars else 1))
+    nearest = met.groupBy(F.col("b.doc_id").alias("b"), part.alias("part")).agg(F.min_by("a.doc_id", distance).alias("a"))
+    return nearest.select("a", "b")
 
 
 def _all_pairs(apart: DataFrame, percent: int) -> DataFrame:

@@ -10,7 +10,7 @@ import random
 
 import pytest
 
-from cotally.llm.jaccard import link_similar
+from cotally.llm.jaccard import BITMAP, _nearest_leaders, link_similar
 
 
 def components(sets: dict[int, set], percent: int) -> dict[int, int]:
@@ -49,3 +49,16 @@ def test_families_near_the_threshold(spark, words, percent):
     found = {row.doc_id: (row.n_shingles, row.component_id) for row in link_similar(docs, words, percent).collect()}
     assert found == {i: (len(sets[i]), want[i]) for i in texts}
     assert 20 < len(set(want.values())) < len(texts)
+
+
+def test_later_rounds_compare_a_document_with_other_leaders(spark):
+    """A document unlike the leader of one round meets several other members of the family."""
+    same = ["100 size", "1 matches", "1L weight", *(f"0L {name}" for name in BITMAP)]
+    family = spark.range(30).selectExpr("id doc_id", "0L label", "0L low", *same)
+    outside = spark.range(100, 101).selectExpr("id doc_id", "id label", "0L low", *same)
+    shingles = spark.range(40).withColumnRenamed("id", "shingle")
+    apart = family.unionByName(outside).crossJoin(shingles)
+    met = [{(row.a, row.b) for row in _nearest_leaders(apart, 80, stars).collect()} for stars in range(3)]
+    assert {b for pairs in met for _, b in pairs} == {100}
+    assert len(met[0]) == 1 and len(met[1]) > 3
+    assert met[1] != met[2]
