@@ -52,10 +52,20 @@ def test_pairs_unthresholded_and_no_diagonal(spark):
 
 
 def test_pair_sums_need_no_shuffle_of_pairs(spark):
-    """Cells and stripes are also summed by term where the lists of a term arrive."""
+    """Lines are dealt once, to the groups of their terms; cells and stripes are summed there too."""
     bags = T.term_bags(lines_of(spark, CORPUS))
     for df in (T.cooccurrence_cells(bags), T.cooccurrence_stripes(bags), T.top_neighbours(bags, 2)):
-        assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange shufflepartitionidpassthrough") == 1
+        assert "Exchange hashpartitioning" not in plan
+
+
+def test_pair_sums_of_a_line_longer_than_the_number_of_tasks(spark):
+    """Groups that hold several terms of a line still pair each of them with every other once."""
+    words = [f"w{i:03d}" for i in range(60)]
+    bags = T.term_bags(lines_of(spark, [" ".join(words), " ".join(words + ["w007"])]))
+    got = as_dict(T.cooccurrence_pairs(bags, min_count=1), ["term_a", "term_b"])
+    assert got == {(a, b): 3 if "w007" in (a, b) else 2 for a in words for b in words if a < b}
 
 
 def stripes(spark, texts, weighted):
