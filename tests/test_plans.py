@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cotally.plans import corpus, images
+from cotally.plans import corpus, images, render
 from cotally.plans import statistics
 
 
@@ -19,6 +19,13 @@ def test_pair_count_shuffles_lines_blocks_and_pairs_once_each(spark, sf001):
     assert p.index("Generate inline") < p.index(" Exchange ")
 
 
+def test_stripe_lines_are_numbered_without_sorting_their_text(spark, sf001):
+    p = plan(render.render_stripes_text(spark, sf001))
+    assert "ExistingRDD" not in p and "rangepartitioning" not in p
+    assert "partial_sum" in p
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
 def test_scan_prunes_columns(spark, sf001):
     p = plan(corpus.word_count(spark, sf001))
     assert "ReadSchema: struct<line_id:bigint,line:string>" in p
